@@ -31,7 +31,7 @@ def app_traffic(hits: DataFrame) -> DataFrame:
 
 def app_unique_pageviews(hits: DataFrame) -> DataFrame:
     """(app_id, unique_pageviews): distinct (path, idvisit) pairs per site."""
-    pairs = hits.groupBy("app_id", "path", "idvisit").agg()
+    pairs = hits.select("app_id", "path", "idvisit").distinct()
     return pairs.groupBy("app_id").agg(
         F.count_if(F.col("idvisit").isNotNull()).alias("unique_pageviews")
     )
@@ -72,7 +72,9 @@ def app_exits(hits: DataFrame) -> DataFrame:
     return _app_flag_sum(hits, "exits")
 
 
-def app_overview_metrics(hits: DataFrame, fix_new_visitors: bool = False) -> DataFrame:
+def app_overview_metrics(
+    hits: DataFrame, fix_new_visitors: bool = False, scope: list[str] | None = None
+) -> DataFrame:
     """The per-site report without the run stamp, every count zero-filled.
 
     Three aggregates meet on app_id: site totals straight from hits, page
@@ -80,14 +82,16 @@ def app_overview_metrics(hits: DataFrame, fix_new_visitors: bool = False) -> Dat
     per site, so adaptive execution broadcasts them at run time by their
     measured size; nothing is broadcast by assumption.
     """
-    totals = hits.groupBy("app_id").agg(
+    scope = list(scope or [])
+    keys = [*scope, "app_id"]
+    totals = hits.groupBy(*keys).agg(
         F.count_distinct("idvisit").alias("sessions"),
         F.count(F.lit(1)).alias("pageviews"),
         F.sum("duration").cast("bigint").alias("total_session_duration"),
     )
     pages = (
-        _page_flag_counts(hits)
-        .groupBy("app_id")
+        _page_flag_counts(hits, scope)
+        .groupBy(*keys)
         .agg(
             F.sum("unique_pageviews").cast("bigint").alias("unique_pageviews"),
             F.sum("bounces").cast("bigint").alias("bounces"),
@@ -95,8 +99,8 @@ def app_overview_metrics(hits: DataFrame, fix_new_visitors: bool = False) -> Dat
             F.sum("exits").cast("bigint").alias("exits"),
         )
     )
-    visitors = visitor_counts(hits)
-    j = join_on_keys(join_on_keys(totals, pages, ["app_id"], "left"), visitors, ["app_id"], "left")
+    visitors = visitor_counts(hits, scope)
+    j = join_on_keys(join_on_keys(totals, pages, keys, "left"), visitors, keys, "left")
     zero = F.lit(0).cast("bigint")
     cols = {
         "sessions": F.col("sessions"),
@@ -109,7 +113,7 @@ def app_overview_metrics(hits: DataFrame, fix_new_visitors: bool = False) -> Dat
         "exits": F.col("exits"),
         "total_session_duration": F.col("total_session_duration"),
     }
-    return j.select("app_id", *[F.coalesce(c.cast("bigint"), zero).alias(n) for n, c in cols.items()])
+    return j.select(*keys, *[F.coalesce(c.cast("bigint"), zero).alias(n) for n, c in cols.items()])
 
 
 def app_overview(hits: DataFrame, run_ts: str, fix_new_visitors: bool = False) -> DataFrame:

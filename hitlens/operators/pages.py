@@ -19,22 +19,23 @@ def page_views(hits: DataFrame) -> DataFrame:
     )
 
 
-def page_time(hits: DataFrame) -> DataFrame:
+def page_time(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """(app_id, path, total_time_on_page): logged seconds summed by the previous page.
 
     Each hit logs the time spent on the page before it (path_duration), so
     time is credited to path_duration, including the text 'null' and pages
     the site never showed. The sum is NULL when all durations are NULL.
     """
-    return hits.groupBy("app_id", F.col("path_duration").alias("path")).agg(
+    return hits.groupBy(*(scope or []), "app_id", F.col("path_duration").alias("path")).agg(
         F.sum("duration").cast("bigint").alias("total_time_on_page")
     )
 
 
-def _page_flag_counts(hits: DataFrame) -> DataFrame:
-    """Views, distinct sessions and flag counts per page, from one flagged pass."""
-    flagged = flag_hits(hits)
-    return flagged.groupBy("app_id", "path").agg(
+def _page_flag_counts(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """Views, distinct sessions and flag counts per (*scope, app_id, path), in one flagged pass."""
+    scope = list(scope or [])
+    flagged = flag_hits(hits, scope=scope)
+    return flagged.groupBy(*scope, "app_id", "path").agg(
         F.count(F.lit(1)).alias("pageviews"),
         F.count_distinct("idvisit").alias("unique_pageviews"),
         F.sum("is_bounce").cast("bigint").alias("bounces"),
@@ -63,16 +64,18 @@ def page_exits(hits: DataFrame) -> DataFrame:
     return _flag_count(hits, "is_exit", "exits")
 
 
-def page_overview_metrics(hits: DataFrame) -> DataFrame:
+def page_overview_metrics(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """page_overview without the run stamp: every page, counts zero-filled.
 
     Time credited to a path that has no view of its own in the site is left
     out here (a left join from viewed pages), but stays in the site total.
     """
-    counts = _page_flag_counts(hits)
-    times = page_time(hits)
-    joined = join_on_keys(counts, times, ["app_id", "path"], "left")
+    scope = list(scope or [])
+    counts = _page_flag_counts(hits, scope)
+    times = page_time(hits, scope)
+    joined = join_on_keys(counts, times, [*scope, "app_id", "path"], "left")
     return joined.select(
+        *scope,
         "app_id",
         "path",
         *[F.coalesce(F.col(m).cast("bigint"), F.lit(0).cast("bigint")).alias(m) for m in PAGE_METRICS],

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def session_stats(hits: DataFrame) -> DataFrame:
-    """(idvisit, hits, mintime, maxtime): one row per session, skew-safe.
+def session_stats(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """(*scope, idvisit, hits, mintime, maxtime): one row per session, skew-safe.
 
     A plain aggregate, so Spark combines map-side before the shuffle and a
-    huge crawler session costs one row per input partition.
+    huge crawler session costs one row per input partition. `scope` adds
+    columns (such as a day) that split sessions further.
     """
-    return hits.groupBy("idvisit").agg(
+    return hits.groupBy(*(scope or []), "idvisit").agg(
         F.count(F.lit(1)).alias("hits"),
         F.min("idtscr").alias("mintime"),
         F.max("idtscr").alias("maxtime"),
@@ -34,13 +35,14 @@ def bounce_sessions(hits: DataFrame) -> DataFrame:
     return session_stats(hits).filter(F.col("hits") == 1).select("idvisit")
 
 
-def _boundary_marks(hits: DataFrame) -> DataFrame:
-    """Per session, at most two (idvisit, t) rows marking its first and last hit time.
+def _boundary_marks(hits: DataFrame, scope: list[str]) -> DataFrame:
+    """Per session, at most two (*scope, idvisit, t) rows marking its first and last hit time.
 
     Rows carry is_bounce / is_entrance / is_exit for hits at exactly that time.
     """
-    stats = session_stats(hits)
+    stats = session_stats(hits, scope)
     first = stats.select(
+        *scope,
         "idvisit",
         F.col("mintime").alias("t"),
         (F.col("hits") == 1).cast("int").alias("is_bounce"),
@@ -48,6 +50,7 @@ def _boundary_marks(hits: DataFrame) -> DataFrame:
         (F.col("mintime") == F.col("maxtime")).cast("int").alias("is_exit"),
     )
     last = stats.filter(F.col("mintime") != F.col("maxtime")).select(
+        *scope,
         "idvisit",
         F.col("maxtime").alias("t"),
         F.lit(0).alias("is_bounce"),
@@ -57,7 +60,7 @@ def _boundary_marks(hits: DataFrame) -> DataFrame:
     return first.unionByName(last)
 
 
-def flag_hits(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def flag_hits(hits: DataFrame, keep: list[str] | None = None, scope: list[str] | None = None) -> DataFrame:
     """Hits with int flags is_bounce, is_entrance and is_exit.
 
     A hit is an entrance (exit) when its idtscr equals the least (greatest)
@@ -66,15 +69,15 @@ def flag_hits(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
     idvisit alone: the hits of one giant session spread over as many join
     keys as it has distinct hit times, so no single task receives it whole.
     """
+    scope = list(scope or [])
     keep = keep or ["app_id", "path", "idvisit", "idtscr"]
-    cols = list(dict.fromkeys(keep + ["idvisit", "idtscr"]))
-    marks = _boundary_marks(hits)
+    cols = list(dict.fromkeys(scope + keep + ["idvisit", "idtscr"]))
+    marks = _boundary_marks(hits, scope)
     h = hits.select(*cols)
-    joined = h.join(
-        marks,
-        (h["idvisit"] == marks["idvisit"]) & (h["idtscr"] == marks["t"]),
-        "left",
-    ).select(
+    cond = (h["idvisit"] == marks["idvisit"]) & (h["idtscr"] == marks["t"])
+    for c in scope:
+        cond = cond & h[c].eqNullSafe(marks[c])
+    joined = h.join(marks, cond, "left").select(
         *[h[c] for c in cols],
         *[F.coalesce(marks[f], F.lit(0)).alias(f) for f in ("is_bounce", "is_entrance", "is_exit")],
     )

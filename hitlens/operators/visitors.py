@@ -9,9 +9,9 @@ from hitlens.functions.keys import join_on_keys
 from hitlens.functions.time import week_monday
 
 
-def visitor_flags(hits: DataFrame) -> DataFrame:
-    """(app_id, id, min_flag): the least non-null new_visitor flag of each visitor."""
-    return hits.groupBy("app_id", "id").agg(F.min("new_visitor").alias("min_flag"))
+def visitor_flags(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """(*scope, app_id, id, min_flag): the least non-null new_visitor flag of each visitor."""
+    return hits.groupBy(*(scope or []), "app_id", "id").agg(F.min("new_visitor").alias("min_flag"))
 
 
 def returning_visitors(hits: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def returning_visitors(hits: DataFrame) -> DataFrame:
     return visitor_flags(hits).filter(F.col("min_flag") == 0).select("app_id", "id")
 
 
-def visitor_counts(hits: DataFrame) -> DataFrame:
-    """(app_id, total_visitor, return_visitor) from one visitor-level aggregate."""
-    return visitor_flags(hits).groupBy("app_id").agg(
+def visitor_counts(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+    """(*scope, app_id, total_visitor, return_visitor) from one visitor-level aggregate."""
+    return visitor_flags(hits, scope).groupBy(*(scope or []), "app_id").agg(
         F.count("id").alias("total_visitor"),
         F.count_if(F.col("min_flag") == 0).alias("return_visitor"),
     )
