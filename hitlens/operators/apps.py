@@ -193,3 +193,6 @@ APP_OVERVIEW_SQL = _APP_OVERVIEW_TEMPLATE.format(
 APP_OVERVIEW_FIXED_NEW_VISITORS_SQL = _APP_OVERVIEW_TEMPLATE.format(
     new_visitor="coalesce(tv.total, 0) - coalesce(rv.ret, 0)"
 )
+
+# The same report over hits with exact copies removed.
+DEDUPLICATED_APP_OVERVIEW_SQL = APP_OVERVIEW_SQL.replace(" from hits", " from (select distinct * from hits)")

@@ -29,25 +29,29 @@ def page_move_edges(hits: DataFrame) -> DataFrame:
     )
 
 
-def _solve_site(pdf: pd.DataFrame, damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 10000) -> pd.DataFrame:
-    """PageRank of one site's weighted move graph, with dangling mass spread evenly."""
-    nodes = pd.Index(pd.unique(pd.concat([pdf["src"], pdf["dst"]], ignore_index=True)))
-    n = len(nodes)
-    src = nodes.get_indexer(pdf["src"])
-    dst = nodes.get_indexer(pdf["dst"])
-    w = pdf["w"].to_numpy(dtype="float64")
-    out_w = np.bincount(src, weights=w, minlength=n)
-    share = w / out_w[src]
-    dangling = out_w == 0
-    r = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        flow = np.bincount(dst, weights=r[src] * share, minlength=n)
-        nxt = (1.0 - damping) / n + damping * (flow + r[dangling].sum() / n)
-        done = np.abs(nxt - r).sum() < tol
-        r = nxt
-        if done:
-            break
-    return pd.DataFrame({"app_id": pdf["app_id"].iloc[0], "path": nodes.astype(object), "rank": r})
+def _site_solver(damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 10000):
+    """A self-contained per-site PageRank function for grouped pandas execution."""
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pd.Index(pd.unique(pd.concat([pdf["src"], pdf["dst"]], ignore_index=True)))
+        n = len(nodes)
+        src = nodes.get_indexer(pdf["src"])
+        dst = nodes.get_indexer(pdf["dst"])
+        w = pdf["w"].to_numpy(dtype="float64")
+        out_w = np.bincount(src, weights=w, minlength=n)
+        share = w / out_w[src]
+        dangling = out_w == 0
+        r = np.full(n, 1.0 / n)
+        for _ in range(max_iter):
+            flow = np.bincount(dst, weights=r[src] * share, minlength=n)
+            nxt = (1.0 - damping) / n + damping * (flow + r[dangling].sum() / n)
+            done = np.abs(nxt - r).sum() < tol
+            r = nxt
+            if done:
+                break
+        return pd.DataFrame({"app_id": pdf["app_id"].iloc[0], "path": nodes.astype(object), "rank": r})
+
+    return solve
 
 
 def _distributed_rank(edges: DataFrame, damping: float, iterations: int, checkpoint_every: int = 10) -> DataFrame:
@@ -114,7 +118,7 @@ def page_rank_by_site(
     sized = join_on_keys(edges, sizes, ["app_id"])
     small = sized.filter(F.col("_m") <= max_edges_per_task).drop("_m")
     large = sized.filter(F.col("_m") > max_edges_per_task).drop("_m")
-    ranked = small.groupBy("app_id").applyInPandas(lambda pdf: _solve_site(pdf, damping), RANK_SCHEMA)
+    ranked = small.groupBy("app_id").applyInPandas(_site_solver(damping), RANK_SCHEMA)
     if large.limit(1).count():
         ranked = ranked.unionByName(_distributed_rank(large, damping, iterations))
     return ranked

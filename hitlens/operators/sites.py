@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlens.operators.apps import app_overview_metrics
+from hitlens.operators.apps import APP_OVERVIEW_SQL, app_overview_metrics
 
 DIRECTORY_METRICS = ["sessions", "pageviews", "new_visitor", "return_visitor", "bounces"]
 
@@ -45,3 +45,11 @@ select app_id, count(*) as hits, count(distinct idvisit) as sessions, min(idtscr
   max(idtscr) as last_hit
 from hits where app_id not in (select app_id from sites where app_id is not null) group by app_id
 """
+
+SITE_DIRECTORY_OVERVIEW_SQL = (
+    "with o as (" + APP_OVERVIEW_SQL.format(run_ts="") + ") "
+    "select s.app_id, s.site_name, s.domain, s.status, "
+    "coalesce(o.sessions, 0) as sessions, coalesce(o.pageviews, 0) as pageviews, "
+    "coalesce(o.new_visitor, 0) as new_visitor, coalesce(o.return_visitor, 0) as return_visitor, "
+    "coalesce(o.bounces, 0) as bounces from sites s left join o on s.app_id = o.app_id"
+)

@@ -115,3 +115,34 @@ h as (select h.app_id, h.idvisit,
   from hits h left join z on h.app_id = z.app_id)
 select app_id, local_day, count(*) as pageviews, count(distinct idvisit) as sessions from h group by 1, 2
 """
+
+# Per-day report: the day is part of every session and visitor key.
+DAILY_APP_OVERVIEW_SQL = """
+with h as (select *, strftime(to_timestamp(idtscr) at time zone 'UTC', '%Y-%m-%d') as day from hits),
+a as (select day, app_id, count(distinct idvisit) as sessions, count(*) as pageviews, sum(duration) as dur
+      from h group by day, app_id),
+u as (select day, app_id, sum(n) as unique_pageviews from
+      (select day, app_id, path, count(distinct idvisit) as n from h group by 1, 2, 3) group by 1, 2),
+tv as (select day, app_id, count(distinct id) as total from h group by 1, 2),
+rv as (select day, app_id, count(*) as ret from
+       (select day, app_id, id from h group by 1, 2, 3 having min(new_visitor) = 0) group by 1, 2),
+b as (select day, idvisit from h group by 1, 2 having count(*) = 1),
+s as (select day, idvisit, min(idtscr) as mintime, max(idtscr) as maxtime from h group by 1, 2),
+ab as (select h.day, h.app_id, count(*) as n from h join b on h.day = b.day and h.idvisit = b.idvisit group by 1, 2),
+ae as (select h.day, h.app_id, count(*) as n from h join s on h.day = s.day and h.idvisit = s.idvisit
+       and h.idtscr = s.mintime group by 1, 2),
+ax as (select h.day, h.app_id, count(*) as n from h join s on h.day = s.day and h.idvisit = s.idvisit
+       and h.idtscr = s.maxtime group by 1, 2)
+select a.day, a.app_id, a.sessions, a.pageviews, cast(coalesce(u.unique_pageviews, 0) as bigint) as unique_pageviews,
+  cast(case when coalesce(rv.ret, 0) > 0 then tv.total - rv.ret else 0 end as bigint) as new_visitor,
+  cast(coalesce(rv.ret, 0) as bigint) as return_visitor, cast(coalesce(ab.n, 0) as bigint) as bounces,
+  cast(coalesce(ae.n, 0) as bigint) as entrances, cast(coalesce(ax.n, 0) as bigint) as exits,
+  cast(coalesce(a.dur, 0) as bigint) as total_session_duration
+from a
+left join u on a.day = u.day and a.app_id = u.app_id
+left join tv on a.day = tv.day and a.app_id = tv.app_id
+left join rv on a.day = rv.day and a.app_id = rv.app_id
+left join ab on a.day = ab.day and a.app_id = ab.app_id
+left join ae on a.day = ae.day and a.app_id = ae.app_id
+left join ax on a.day = ax.day and a.app_id = ax.app_id
+"""
