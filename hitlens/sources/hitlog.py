@@ -133,9 +133,14 @@ def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") ->
     line and its reason); a partitioned write splits them without reading
     or parsing the log twice.
     """
+    parsed_with_outcome(lines).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+
+
+def parsed_with_outcome(lines: DataFrame) -> DataFrame:
+    """Typed columns for accepted lines, raw value and reason for rejected ones, and `outcome`."""
     c = classify(lines)
     accepted = F.col("reason").isNull()
-    out = c.select(
+    return c.select(
         *HIT_COLUMNS,
         "source_file",
         "line_no",
@@ -143,7 +148,6 @@ def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") ->
         "reason",
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    out.write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def read_parsed_hits(spark: SparkSession, out_dir: str) -> DataFrame:
