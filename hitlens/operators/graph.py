@@ -54,11 +54,17 @@ def _site_solver(damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 1
     return solve
 
 
-def _distributed_rank(edges: DataFrame, damping: float, iterations: int, checkpoint_every: int = 10) -> DataFrame:
+def _distributed_rank(
+    edges: DataFrame, damping: float, max_rounds: int, tol: float = 1e-10, check_every: int = 5
+) -> DataFrame:
     """Power iteration as Spark joins, for sites too large for one task.
 
-    Lineage is cut with checkpoint() every few rounds (to the cluster's
-    checkpoint folder), so a lost executor never replays all rounds.
+    Each round reads the previous ranks once: one left join of ranks to
+    the out-links gives both the flow along edges and the rank of nodes
+    without out-links (spread evenly). Ranks are saved with checkpoint()
+    to the cluster's checkpoint folder every round, so plans stay short
+    and a lost executor never replays earlier rounds. Iteration stops when
+    the L1 change of a round falls below tol.
     """
     nodes = (
         edges.select("app_id", F.col("src").alias("path"))
@@ -66,28 +72,27 @@ def _distributed_rank(edges: DataFrame, damping: float, iterations: int, checkpo
         .distinct()
     )
     counts = nodes.groupBy("app_id").agg(F.count(F.lit(1)).alias("n"))
+    # Move graphs have no NULL site or path (NULL previous pages are not moves),
+    # so plain equi-joins are exact here.
+    nodes = nodes.join(counts, "app_id").checkpoint()
     out_w = edges.groupBy("app_id", "src").agg(F.sum("w").alias("out_w"))
-    links = join_on_keys(edges, out_w, ["app_id", "src"]).select(
-        "app_id", "src", "dst", (F.col("w") / F.col("out_w")).alias("share")
+    links = (
+        edges.join(out_w, ["app_id", "src"])
+        .select("app_id", F.col("src").alias("path"), "dst", (F.col("w") / F.col("out_w")).alias("share"))
+        .checkpoint()
     )
-    has_out = out_w.select("app_id", F.col("src").alias("path"), F.lit(True).alias("has_out"))
-    ranks = join_on_keys(nodes, counts, ["app_id"]).select("app_id", "path", "n", (1.0 / F.col("n")).alias("rank"))
-    for i in range(iterations):
+    ranks = nodes.select("app_id", "path", "n", (1.0 / F.col("n")).alias("rank")).checkpoint()
+    for i in range(max_rounds):
+        spread = ranks.join(links, ["app_id", "path"], "left")
         flow = (
-            links.join(ranks.select("app_id", F.col("path").alias("src"), "rank"), ["app_id", "src"])
+            spread.filter(F.col("dst").isNotNull())
             .groupBy("app_id", F.col("dst").alias("path"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("flow"))
         )
-        dang = (
-            ranks.join(has_out, ["app_id", "path"], "left")
-            .filter(F.col("has_out").isNull())
-            .groupBy("app_id")
-            .agg(F.sum("rank").alias("dangling"))
-        )
-        ranks = (
-            ranks.select("app_id", "path", "n")
-            .join(flow, ["app_id", "path"], "left")
-            .join(dang, ["app_id"], "left")
+        dangling = spread.filter(F.col("dst").isNull()).groupBy("app_id").agg(F.sum("rank").alias("dangling"))
+        nxt = (
+            nodes.join(flow, ["app_id", "path"], "left")
+            .join(dangling, "app_id", "left")
             .select(
                 "app_id",
                 "path",
@@ -98,14 +103,24 @@ def _distributed_rank(edges: DataFrame, damping: float, iterations: int, checkpo
                     * (F.coalesce(F.col("flow"), F.lit(0.0)) + F.coalesce(F.col("dangling"), F.lit(0.0)) / F.col("n"))
                 ).alias("rank"),
             )
+            .checkpoint()
         )
-        if (i + 1) % checkpoint_every == 0:
-            ranks = ranks.checkpoint()
+        if (i + 1) % check_every == 0:
+            change = (
+                nxt.join(ranks.select("app_id", "path", F.col("rank").alias("old")), ["app_id", "path"])
+                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
+                .collect()[0]["d"]
+            )
+            ranks = nxt
+            if change is None or change < tol:
+                break
+        else:
+            ranks = nxt
     return ranks.select("app_id", "path", "rank")
 
 
 def page_rank_by_site(
-    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 2_000_000, iterations: int = 100
+    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 2_000_000, max_rounds: int = 200
 ) -> DataFrame:
     """(app_id, path, rank): PageRank of each site's graph of logged moves; ranks sum to 1 per site.
 
@@ -120,7 +135,7 @@ def page_rank_by_site(
     large = sized.filter(F.col("_m") > max_edges_per_task).drop("_m")
     ranked = small.groupBy("app_id").applyInPandas(_site_solver(damping), RANK_SCHEMA)
     if large.limit(1).count():
-        ranked = ranked.unionByName(_distributed_rank(large, damping, iterations))
+        ranked = ranked.unionByName(_distributed_rank(large, damping, max_rounds))
     return ranked
 
 

@@ -41,23 +41,24 @@ def _boundary_marks(hits: DataFrame, scope: list[str]) -> DataFrame:
     Rows carry is_bounce / is_entrance / is_exit for hits at exactly that time.
     """
     stats = session_stats(hits, scope)
-    first = stats.select(
-        *scope,
-        "idvisit",
+    # Both marks come from one aggregate (one scan, one shuffle): the first
+    # time always, the last time only when it differs from the first.
+    first = F.struct(
         F.col("mintime").alias("t"),
         (F.col("hits") == 1).cast("int").alias("is_bounce"),
         F.lit(1).alias("is_entrance"),
         (F.col("mintime") == F.col("maxtime")).cast("int").alias("is_exit"),
     )
-    last = stats.filter(F.col("mintime") != F.col("maxtime")).select(
-        *scope,
-        "idvisit",
+    last = F.struct(
         F.col("maxtime").alias("t"),
         F.lit(0).alias("is_bounce"),
         F.lit(0).alias("is_entrance"),
         F.lit(1).alias("is_exit"),
     )
-    return first.unionByName(last)
+    marks = F.when(F.col("mintime") == F.col("maxtime"), F.array(first)).otherwise(F.array(first, last))
+    return stats.select(*scope, "idvisit", F.explode(marks).alias("m")).select(
+        *scope, "idvisit", "m.t", "m.is_bounce", "m.is_entrance", "m.is_exit"
+    )
 
 
 def flag_hits(hits: DataFrame, keep: list[str] | None = None, scope: list[str] | None = None) -> DataFrame:
