@@ -92,7 +92,13 @@ def classify(lines: DataFrame) -> DataFrame:
     reason is NULL for an accepted line, 'shape' when no 23-token run
     exists, and 'number' when a number field of the run is not a plain
     integer of its width. Typed columns are NULL on rejected lines.
+
+    The regular expression and the number checks are each evaluated once
+    per line: tokens, then the reason, then typed columns by reference.
+    A one-row generator closes the parse, so a later filter on reason or
+    outcome is not pushed down into (and copied through) the parse.
     """
+    others = [c for c in lines.columns if c != "_tok"]
     t = tokenize(lines)
     shape_ok = F.size("_tok") == 23
     num_ok = F.lit(True)
@@ -100,16 +106,15 @@ def classify(lines: DataFrame) -> DataFrame:
         num_ok = num_ok & is_int32_text(_tok(i))
     for i in INT64_FIELDS:
         num_ok = num_ok & is_int64_text(_tok(i))
-    reason = (
-        F.when(~shape_ok, F.lit(REJECT_SHAPE)).when(~num_ok, F.lit(REJECT_NUMBER)).otherwise(F.lit(None))
-    )
+    reason = F.when(~shape_ok, F.lit(REJECT_SHAPE)).when(~num_ok, F.lit(REJECT_NUMBER))
+    with_reason = t.select(*others, "_tok", reason.alias("reason"))
     typed = []
     for pos, (name, dtype) in enumerate(HIT_FIELDS, start=1):
         tok = _tok(pos)
         val = tok if isinstance(dtype, T.StringType) else tok.try_cast(dtype)
-        typed.append(F.when(reason.isNull(), val).alias(name))
-    others = [c for c in lines.columns if c != "_tok"]
-    return t.select(*others, reason.alias("reason"), *typed)
+        typed.append(F.when(F.col("reason").isNull(), val).alias(name))
+    parsed = with_reason.select(*others, "reason", *typed)
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def parse_hits(lines: DataFrame) -> DataFrame:
