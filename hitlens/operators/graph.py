@@ -120,7 +120,7 @@ def _distributed_rank(
 
 
 def page_rank_by_site(
-    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 2_000_000, max_rounds: int = 200
+    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 500_000, max_rounds: int = 200
 ) -> DataFrame:
     """(app_id, path, rank): PageRank of each site's graph of logged moves; ranks sum to 1 per site.
 
