@@ -32,3 +32,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
             F.col(f"_r.{c}") for c in right.columns if c not in keys
         ]
     return joined.select(*key_cols, *rest_cols)
+
+
+def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace NULLs in count and sum columns with 0 (as bigint)."""
+    zero = F.lit(0).cast("bigint")
+    return df.select(*[F.coalesce(F.col(c).cast("bigint"), zero).alias(c) if c in columns else F.col(c) for c in df.columns])

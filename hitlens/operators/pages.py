@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlens.functions.keys import join_on_keys
+from hitlens.functions.keys import join_on_keys, zero_fill
 from hitlens.operators.sessions import flag_hits
 
 PAGE_METRICS = ["pageviews", "unique_pageviews", "bounces", "entrances", "exits", "total_time_on_page"]
@@ -74,12 +74,7 @@ def page_overview_metrics(hits: DataFrame, scope: list[str] | None = None) -> Da
     counts = _page_flag_counts(hits, scope)
     times = page_time(hits, scope)
     joined = join_on_keys(counts, times, [*scope, "app_id", "path"], "left")
-    return joined.select(
-        *scope,
-        "app_id",
-        "path",
-        *[F.coalesce(F.col(m).cast("bigint"), F.lit(0).cast("bigint")).alias(m) for m in PAGE_METRICS],
-    )
+    return zero_fill(joined.select(*scope, "app_id", "path", *PAGE_METRICS), PAGE_METRICS)
 
 
 def page_overview(hits: DataFrame, run_ts: str) -> DataFrame:

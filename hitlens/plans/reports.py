@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlens.functions.keys import zero_fill
 from hitlens.operators.apps import app_overview_metrics
 from hitlens.operators.breakdowns import BREAKDOWNS, sessions_by
 from hitlens.operators.pages import page_overview_metrics
@@ -39,6 +40,24 @@ def run_stamp(now: datetime | None = None) -> str:
     return now.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.") + f"{now.microsecond // 1000:03d}"
 
 
+def zero_fill_metrics(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Replace NULL counts and sums (left by outer joins) with 0, as bigint.
+
+    Without `columns`, every integer column except ref_type is filled.
+    """
+    numeric = {"bigint", "int", "smallint", "tinyint"}
+    cols = columns or [
+        f.name for f in df.schema.fields if f.dataType.simpleString() in numeric and f.name != "ref_type"
+    ]
+    return zero_fill(df, cols)
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose hits and report tables to Spark SQL under their names (temporary views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+
+
 def stamp_run(df: DataFrame, run_ts: str) -> DataFrame:
     """Add date_tracking = run_ts to every row."""
     return df.withColumn("date_tracking", F.lit(run_ts))

@@ -156,3 +156,13 @@ def test_parse_keeps_repeats(spark, odd_dir):
     assert parsed.count() + rejected.count() == lines.count()
     cols = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in HIT_COLUMNS])
     assert parsed.filter(~cols).count() == 0
+
+
+def test_register_views_and_zero_fill(spark, small_dir):
+    hits = read_hits(spark, small_dir)
+    reps = reports.compute_reports(hits, R)
+    reports.register_views({"hits": hits, **reps})
+    n = spark.sql("select count(*) as n from page_overview where exits > 0").collect()[0].n
+    assert n == reps["page_overview"].filter("exits > 0").count()
+    filled = reports.zero_fill_metrics(spark.createDataFrame([("a", None, 3)], "app_id string, bounces bigint, ref_type int"))
+    assert filled.collect()[0].asDict() == {"app_id": "a", "bounces": 0, "ref_type": 3}
