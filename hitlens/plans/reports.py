@@ -13,6 +13,7 @@ from hitlens.operators.apps import app_overview_metrics
 from hitlens.operators.breakdowns import BREAKDOWNS, sessions_by
 from hitlens.operators.pages import page_overview_metrics
 from hitlens.schema import HIT_COLUMNS, REPORT_COLUMNS, REPORT_NAMES, REPORTS
+from hitlens.session import spread_small_scan
 
 # The hit columns any report reads; everything else is pruned before caching.
 REPORT_INPUT_COLUMNS = [
@@ -122,10 +123,12 @@ def cached_report_input(hits: DataFrame) -> DataFrame:
     """The columns reports read, persisted so all eight reports share one scan.
 
     MEMORY_AND_DISK: partitions that do not fit spill to executor disk, and a
-    lost executor's blocks are rebuilt from the scan lineage.
+    lost executor's blocks are rebuilt from the scan lineage. A small input
+    scanned as fewer partitions than cores is spread first, so the reports'
+    map stages over the cache run in parallel.
     """
     cols = [c for c in REPORT_INPUT_COLUMNS if c in hits.columns]
-    return hits.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return spread_small_scan(hits.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def hits_to_reports(hits: DataFrame, run_ts: str, fix_new_visitors: bool = False) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlens.functions.tokens import is_int32_text, is_int64_text
+from hitlens.session import spread_small_scan
 from hitlens.schema import HIT_COLUMNS, HIT_FIELDS, PARSED_HIT_SCHEMA
 
 # Leftmost run of 23 tokens of non-whitespace characters joined by single spaces.
@@ -132,19 +133,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
 
 
-def spread_for_parse(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer partitions than cores.
-
-    Parsing is CPU-bound; a log stored as a few large row groups would
-    otherwise be parsed by a few tasks. Large inputs already scan as many
-    partitions, and are left as they are (no shuffle).
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Parse once and write accepted hits and quarantined lines in the same job.
 
@@ -153,7 +141,7 @@ def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") ->
     line and its reason); a partitioned write splits them without reading
     or parsing the log twice.
     """
-    parsed_with_outcome(spread_for_parse(lines)).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    parsed_with_outcome(spread_small_scan(lines)).write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def parsed_with_outcome(lines: DataFrame) -> DataFrame:
@@ -209,7 +197,7 @@ def log_validation_summary(lines: DataFrame) -> DataFrame:
     repeated_rows is rows minus distinct (source_file, line_no, value) rows:
     a per-line pre-aggregate counts copies, so no file is collected whole.
     """
-    c = classify(spread_for_parse(lines))
+    c = classify(spread_small_scan(lines))
     per_line = c.groupBy("source_file", "line_no", "value").agg(
         F.count(F.lit(1)).alias("n"), F.first("reason").alias("reason")
     )
