@@ -120,7 +120,7 @@ def app_overview(hits: DataFrame, run_ts: str, fix_new_visitors: bool = False) -
     """Published per-site report stamped with run_ts as date_tracking.
 
     By default new_visitor is 0 for a site without any returning visitor,
-    as the original report computes it; fix_new_visitors=True reports all
+    as the published report defines it; fix_new_visitors=True reports all
     of that site's visitors as new instead.
     """
     m = app_overview_metrics(hits, fix_new_visitors)

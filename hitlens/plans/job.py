@@ -56,7 +56,7 @@ def ingest_log(
 ) -> tuple[DataFrame, DataFrame, str]:
     """Parse a log into written tables; returns (hits, quarantine, work_dir).
 
-    on_error='fail' (the original job's behaviour) raises RejectedLinesError
+    on_error='fail' (the default) raises RejectedLinesError
     when any line is rejected; the quarantine table is still written so the
     bad lines can be traced to their file and line.
     """

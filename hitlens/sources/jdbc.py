@@ -21,8 +21,8 @@ def write_reports_jdbc(
 ) -> None:
     """Append each of the eight reports to its own table (same name by default).
 
-    Any failed append raises. Appends are independent, as in the original
-    job: rows already written by earlier tables of a failed run stay, and
+    Any failed append raises. Appends are independent, one per table:
+    rows already written by earlier tables of a failed run stay, and
     the run stamp (date_tracking) identifies them. num_partitions caps
     concurrent connections per table.
     """
