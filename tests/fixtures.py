@@ -9,7 +9,7 @@ from hitlens.schema import HIT_COLUMNS, HIT_FIELDS, STORED_HIT_SCHEMA
 
 BASE_LINE = "v1 a t /x 0 null 1 0 0 100 s1 1x1 0 0 1 cc city en br os1 dev 0 null"
 
-# Eleven sessions in five sites, shaped like a short real log: single-hit
+# Hits made up for the tests. Eleven sessions in five sites: single-hit
 # sessions, a page seen twice in a session, a visitor flagged both new and
 # returning, a session under two referrers.
 GOLDEN = """
@@ -37,7 +37,7 @@ v7 5 /C 0 null 73 s11 0 en b1 o1 d2 0 null
 v7 5 /A 0 null 74 s11 0 en b1 o1 d2 20 /C
 """
 
-# Cases the golden table misses: a site without returning visitors, a tie
+# Hits made up for the tests, for cases the golden table misses: a site without returning visitors, a tie
 # on a session's time, a session ID under two sites, time credited to an
 # unviewed page and to 'null', flags {1,0} and {-1,0}, a repeated line.
 EDGE = """

@@ -14,6 +14,7 @@ def _with(field: int, value: str) -> str:
     return " ".join(toks)
 
 
+# Deliberately malformed log lines, made up for the test.
 CASES = [
     ("24th token ignored", BASE_LINE + " extra", None),
     ("outer spaces", "  " + BASE_LINE + "  ", None),
