@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlens.functions.keys import join_on_keys
+from hitlens.session import shared_dir
 
 DAMPING = 0.85
 
@@ -66,6 +67,7 @@ def _distributed_rank(
     and a lost executor never replays earlier rounds. Iteration stops when
     the L1 change of a round falls below tol.
     """
+    shared_dir(edges.sparkSession)
     nodes = (
         edges.select("app_id", F.col("src").alias("path"))
         .unionByName(edges.select("app_id", F.col("dst").alias("path")))
@@ -147,6 +149,7 @@ def site_audience_components(hits: DataFrame, max_rounds: int = 100) -> DataFram
     site ID reachable until no label changes. component is the least
     app_id of the component in binary order.
     """
+    shared_dir(hits.sparkSession)
     visits = hits.select("id", "app_id").distinct()
     least = visits.groupBy("id").agg(F.min("app_id").alias("hub"))
     star = join_on_keys(visits, least, ["id"]).select("app_id", "hub").distinct()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is as shared as it gets.
+        d = tempfile.mkdtemp(prefix="hitlens-")
+        spark.sparkContext.setCheckpointDir(d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return d.rstrip("/")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlens.session import shared_dir
+
 
 def _bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -24,6 +26,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def replace_keys(batch: DataFrame, batch_id: int, target: str, keys: list[str], buckets: int = 16) -> None:
     """Replace the rows of the batch's keys with the batch's rows (upsert)."""
     spark = batch.sparkSession
+    shared_dir(spark)
     new = batch.withColumn("_bucket", _bucket(keys, buckets)).withColumn("_batch", F.lit(batch_id).cast("long"))
     if path_exists(spark, target):
         old = spark.read.parquet(target)
@@ -43,6 +46,7 @@ def add_to_keys(
 ) -> None:
     """Add per-key deltas to the stored totals of those keys (keys new to the table start at 0)."""
     spark = deltas.sparkSession
+    shared_dir(spark)
     agg = deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     agg = agg.withColumn("_bucket", _bucket(keys, buckets))
     if path_exists(spark, target):
