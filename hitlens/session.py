@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins by measured
 # size, coalesces small shuffle partitions and splits skewed ones; UTC keeps
@@ -75,3 +75,14 @@ def spread_small_scan(df):
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh shared folder and read it back.
+
+    Cuts lineage like a checkpoint, but keeps the columnar files, so that later
+    steps read only the columns they use and a lost executor costs nothing.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
