@@ -28,7 +28,7 @@ BLOCK_ROWS = 200_000
 """Pieces numbered in one task."""
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids, as little-endian 32-bit bytes, by white-space-separated word.
 
     For a tokenizer that drops white space and never joins tokens over it, a
@@ -46,6 +46,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.known: dict[str, bytes] = {}
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, i in self.tokenizer.get_vocab().items():
             self.ends[i] = token.endswith("</w>")
@@ -55,31 +56,32 @@ class WordIds(dict):
 
     def learn(self, words: set[str]) -> None:
         """Encode new words: runs of letters in one call, cut after each word's last token."""
+        known = self.known
         split = {w: m.groups() for w in words if (m := self.LETTERS.fullmatch(w))}
-        runs = sorted({letters for letters, _ in split.values()}.difference(self))
+        runs = sorted({letters for letters, _ in split.values()}.difference(known))
         ids = self.encode(" ".join(runs))
         cuts = np.flatnonzero(self.ends[ids]) + 1
         if len(cuts) == len(runs):
             data, at = ids.tobytes(), 0
             for word, cut in zip(runs, (4 * cuts).tolist(), strict=True):
-                self[word], at = data[at:cut], cut
+                known[word], at = data[at:cut], cut
         else:  # a letter that becomes several characters in lower case may end a token early
-            self.update((w, self.encode(w).tobytes()) for w in runs)
+            known.update((w, self.encode(w).tobytes()) for w in runs)
         for word, (letters, tail) in split.items():
             if tail:
-                if tail not in self:
-                    self[tail] = self.encode(tail).tobytes()
-                self[word] = self[letters] + self[tail]
-        for word in words.difference(self):
-            self[word] = self.encode(word).tobytes()
+                if tail not in known:
+                    known[tail] = self.encode(tail).tobytes()
+                known[word] = known[letters] + known[tail]
+        for word in words.difference(known):
+            known[word] = self.encode(word).tobytes()
 
     def of_texts(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self) > self.most:
-            self.clear()
+        if len(self.known) > self.most:
+            self.known.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split).difference(self))
+        self.learn(set().union(*split).difference(self.known))
         for words in split:
-            yield b"".join(map(self.__getitem__, words))
+            yield b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
