@@ -73,24 +73,20 @@ class FingerprintIndex:
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int = RADIUS):
-        self.fingerprints, self.radius = fingerprints, radius
+        self.fingerprints, self.radius = fingerprints.tolist(), radius
         edges = np.linspace(0, 64, radius + 2).astype(int)
-        self.blocks = [
-            (np.uint64(a), np.uint64((1 << int(b - a)) - 1)) for a, b in zip(edges[:-1], edges[1:], strict=True)
-        ]
-        self.items: list[dict[int, list[int]]] = []
-        for shift, mask in self.blocks:
-            table = defaultdict(list)
-            for item, value in enumerate(((fingerprints >> shift) & mask).tolist()):
-                table[value].append(item)
-            self.items.append(table)
-
-    def near(self, fingerprint: np.uint64) -> list[int]:
+        self.blocks: list[tuple[int, int, dict[int, list[int]]]] = []
+        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            table, mask = defaultdict(list), (1 << (b - a)) - 1
+            for item, value in enumerate(self.fingerprints):
+                table[value >> a & mask].append(item)
+            self.blocks.append((a, mask, dict(table)))
+
+    def near(self, fingerprint: int) -> list[int]:
         found = set()
-        for (shift, mask), table in zip(self.blocks, self.items, strict=True):
-            found.update(table.get(int((fingerprint >> shift) & mask), ()))
-        at = np.array(sorted(found), np.int64)
-        return at[np.bitwise_count(self.fingerprints[at] ^ fingerprint) <= self.radius].tolist()
+        for shift, mask, table in self.blocks:
+            found.update(table.get(fingerprint >> shift & mask, ()))
+        return sorted(i for i in found if (self.fingerprints[i] ^ fingerprint).bit_count() <= self.radius)
 
 
 class Benchmark:
@@ -122,7 +118,8 @@ class Benchmark:
         for k, table in self.filters.items():
             shingles = shingle_hashes(words, k)
             maybe = np.flatnonzero(table[shingles >> np.uint64(44)])
-            hits = maybe[np.isin(shingles[maybe], self.shingles[k])]
+            table = self.shingles[k]
+            hits = maybe[table[np.searchsorted(table, shingles[maybe]) % len(table)] == shingles[maybe]]
             if len(hits):
                 known[k] = shingles, hits
         for n, (entries, index) in self.lengths.items() if known else ():
@@ -132,11 +129,14 @@ class Benchmark:
             size = len(entries[0][1])
             # Two sets of one size with similarity s share 2s / (1 + s) of their shingles.
             least = int(np.ceil(2 * self.similarity / (1 + self.similarity) * size - 1e-9))
-            for at in self._rich_windows(hits, size, least, len(shingles)).tolist():
-                window = shingles[at : at + size]
-                for i in index.near(window_fingerprints(window, size)[0]):
+            starts = self._rich_windows(hits, size, least, len(shingles))
+            if not len(starts):
+                continue
+            prints = window_fingerprints(shingles[starts[0] : starts[-1] + size], size)[starts - starts[0]]
+            for at, fingerprint in zip(starts.tolist(), prints.tolist(), strict=True):
+                for i in index.near(fingerprint):
                     item_id, item = entries[i]
-                    alike = weighted_similarity(window, item)
+                    alike = weighted_similarity(shingles[at : at + size], item)
                     if alike >= self.similarity and alike > best.get(item_id, (0,))[0]:
                         best[item_id] = alike, at, n
         return best

@@ -49,7 +49,7 @@ def test_index_finds_all_items_within_the_radius():
     for radius in (3, 24):
         index = FingerprintIndex(prints, radius)
         for probe in prints[:40] ^ np.uint64(0b1011):
-            assert index.near(probe) == np.flatnonzero(np.bitwise_count(prints ^ probe) <= radius).tolist()
+            assert index.near(int(probe)) == np.flatnonzero(np.bitwise_count(prints ^ probe) <= radius).tolist()
 
 
 def test_odd_rows(spark):
