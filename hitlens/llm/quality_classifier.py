@@ -58,7 +58,7 @@ def score_text(text: str | None, weights: np.ndarray, bias: float) -> float:
 
 
 def train(
-    texts: list[str | None], labels: list[int], alpha: float = 0.1, beta: float = 1.0, l1: float = 0.02, l2: float = 0.1
+    texts: list[str | None], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 0.1, l2: float = 0.1
 ) -> tuple[np.ndarray, float]:
     """Weights and bias after ``EPOCHS`` passes over the rows."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
