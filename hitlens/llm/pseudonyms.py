@@ -100,11 +100,11 @@ def _padded(number: Column, width: Column | int) -> Column:
 def _put_digits(form: Column, digits: Column) -> Column:
     """``form`` with its digits replaced by ``digits``, in order."""
 
-    def put(char: Column, i: Column) -> Column:
+    def put(new: Column, char: Column, i: Column) -> Column:
         nth = F.char_length(F.regexp_replace(F.substr(form, F.lit(1), i + 1), "[^0-9]", ""))
-        return F.when(char.between("0", "9"), F.substr(digits, nth, F.lit(1))).otherwise(char)
+        return F.when(char.between("0", "9"), F.substr(new, nth, F.lit(1))).otherwise(char)
 
-    return F.array_join(F.transform(F.split(form, ""), put), "")
+    return let(digits, lambda new: F.array_join(F.transform(F.split(form, ""), lambda c, i: put(new, c, i)), ""))
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -210,7 +210,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     new = F.transform("found_values", lambda v: pseudonym(v, key))
     marked = docs.withColumn("found_values", found).withColumn("new_values", new)
     gaps = F.split("text", PATTERN, -1)
-    rebuilt = F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.coalesce(F.get("new_values", i), F.lit("")))), "")
+    rebuilt = let(
+        F.col("new_values"),
+        lambda new: F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.coalesce(F.get(new, i), F.lit("")))), ""),
+    )
     changed = F.filter(F.arrays_zip("found_values", "new_values"), lambda v: v["found_values"] != v["new_values"])
     return marked.withColumns(
         {"text": F.when(F.size("found_values") > 0, rebuilt).otherwise(F.col("text")), "n_replaced": F.size(changed)}

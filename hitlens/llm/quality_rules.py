@@ -43,6 +43,12 @@ def words_of(text: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """How many words lie in windows of eight words that the text has twice or more."""
+    # Bound by let: an optimizer that moves a filter may put the array's own
+    # expression in its place, which would split the text anew for every window.
+    return let(words, _repeated_words)
+
+
+def _repeated_words(words: Column) -> Column:
     windows = F.transform(
         F.when(F.size(words) < WINDOW_WORDS, F.array().cast("array<int>")).otherwise(
             F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
