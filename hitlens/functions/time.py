@@ -42,14 +42,13 @@ def week_monday(t: Column | str) -> Column:
 def zoned_day(t: Column | str, zone: Column | str) -> Column:
     """Calendar date of epoch seconds in an IANA zone (with its DST rules), 'yyyy-MM-dd'.
 
-    from_utc_timestamp shifts a UTC instant into wall-clock time of the zone;
-    evaluated on a UTC-based TIMESTAMP_NTZ so the session zone plays no part.
+    The UTC wall time is built by adding the seconds to a TIMESTAMP_NTZ, never
+    by a cast from TIMESTAMP, so the session zone plays no part.
     """
-    t = _col(t)
     zone = _col(zone)
-    utc_wall = F.timestamp_seconds(t).cast("timestamp_ntz")
+    utc_wall = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=_col(t))
     local = F.convert_timezone(F.lit("UTC"), zone, utc_wall)
-    return F.date_format(local, "yyyy-MM-dd")
+    return local.cast("date").cast("string")
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlens.functions.keys import join_on_keys
+from hitlens.operators.components import connected_components
 from hitlens.session import shared_dir
 
 DAMPING = 0.85
@@ -141,46 +142,25 @@ def page_rank_by_site(
     return ranked
 
 
-def site_audience_components(hits: DataFrame, max_rounds: int = 100) -> DataFrame:
+def site_audience_components(hits: DataFrame) -> DataFrame:
     """(app_id, component, sites): sites linked by a shared visitor ID, transitively.
 
-    Each visitor links its sites to its least site (a star, never all
-    pairs), giving a small site graph; labels then propagate as the least
-    site ID reachable until no label changes. component is the least
-    app_id of the component in binary order.
+    Each visitor links its sites to its least site (a star, never all pairs),
+    giving a small site graph. component is the least app_id that a site can
+    reach, in binary order, over chains of any length.
     """
-    shared_dir(hits.sparkSession)
     visits = hits.select("id", "app_id").distinct()
     least = visits.groupBy("id").agg(F.min("app_id").alias("hub"))
-    star = join_on_keys(visits, least, ["id"]).select("app_id", "hub").distinct()
-    # The site graph is computed from hits once and saved; rounds read it.
-    edges = (
-        star.select(F.col("app_id").alias("a"), F.col("hub").alias("b"))
-        .unionByName(star.select(F.col("hub").alias("a"), F.col("app_id").alias("b")))
+    star = join_on_keys(visits, least, ["id"]).select("app_id", "hub")
+    linked = connected_components(star).toDF("app_id", "component")
+    labels = (
+        visits.select("app_id")
         .distinct()
-        .checkpoint()
+        .join(linked, "app_id", "left")
+        .select("app_id", F.coalesce("component", "app_id").alias("component"))
     )
-    labels = edges.select(F.col("a").alias("app_id"), F.col("a").alias("component")).distinct().checkpoint()
-    for i in range(max_rounds):
-        proposed = (
-            edges.join(labels.select(F.col("app_id").alias("b"), "component"), "b")
-            .groupBy(F.col("a").alias("app_id"))
-            .agg(F.min("component").alias("proposed"))
-        )
-        nxt = join_on_keys(labels, proposed, ["app_id"], "left").select(
-            "app_id", F.least(F.col("component"), F.coalesce(F.col("proposed"), F.col("component"))).alias("component")
-        )
-        # Labels are one row per site: saving them each round keeps every
-        # round's plan short and survives a lost executor.
-        nxt = nxt.checkpoint()
-        changed = join_on_keys(labels, nxt.withColumnRenamed("component", "c2"), ["app_id"]).filter(
-            F.col("component") != F.col("c2")
-        )
-        labels = nxt
-        if changed.limit(1).count() == 0:
-            break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("sites"))
-    return labels.join(sizes, "component").select("app_id", "component", "sites")
+    return join_on_keys(labels, sizes, ["component"]).select("app_id", "component", "sites")
 
 
 SITE_AUDIENCE_COMPONENTS_SQL = """

@@ -163,8 +163,9 @@ def daily_log_reports(
         .partitionBy("day")
         .parquet(f"{work}/reports")
     )
+    # Partition values are read back as dates; the report's day is text.
     return spark.read.parquet(f"{work}/reports").select(
-        "day", "report", "app_id", "key1", "key2", "date_tracking", "metric", "value"
+        F.col("day").cast("string").alias("day"), "report", "app_id", "key1", "key2", "date_tracking", "metric", "value"
     )
 
 
@@ -187,8 +188,9 @@ def ingest_new_files(spark: SparkSession, lines: DataFrame, store: str) -> int:
     batch_dir = f"{store}/batches/batch_id={batch_id}"
     write_parsed(new.select("source_file", "line_no", "value"), batch_dir)
     ledger = files.withColumn("batch_id", F.lit(batch_id))
-    # The ledger row is the commit point of the batch.
-    ledger.write.mode("append").parquet(f"{store}/ledger")
+    # The ledger is the commit point of the batch: one file of names, so that all
+    # of them become visible by one rename.
+    ledger.coalesce(1).write.mode("append").parquet(f"{store}/ledger")
     return spark.read.parquet(f"{store}/ledger").filter(F.col("batch_id") == batch_id).count()
 
 

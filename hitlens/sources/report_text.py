@@ -9,19 +9,24 @@ from pyspark.sql import types as T
 # Characters that would split a text value into two tokens.
 _WHITESPACE = "[ \t\n\r\u000b\u000c]"
 
+# An empty token is NULL, so empty text has a token of its own; a backslash that
+# begins a value is doubled to keep the two apart.
+_EMPTY_TEXT = r"\e"
+
 
 def format_report_lines(df: DataFrame) -> DataFrame:
     """Rows as lines: columns in order joined by single spaces.
 
-    NULL is written as an empty token and whitespace inside a text value as
-    '_', so every line keeps one token per column and reads back; values
+    NULL is written as an empty token, empty text as a backslash and 'e', and
+    whitespace inside a text value as '_', so every line keeps one token per column and reads back; values
     without whitespace are written unchanged (the text 'null' included).
     """
     parts = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.regexp_replace(c, _WHITESPACE, "_")
+            text = F.regexp_replace(F.regexp_replace(c, _WHITESPACE, "_"), r"^\\", r"\\\\")
+            c = F.when(c == "", F.lit(_EMPTY_TEXT)).otherwise(text)
         parts.append(F.coalesce(c.cast("string"), F.lit("")))
     return df.select(F.concat_ws(" ", *parts).alias("value"))
 
@@ -44,7 +49,7 @@ def import_report_text(spark: SparkSession, path: str, schema: T.StructType) ->
     No quoting and no header; an empty token is NULL, while the token null
     stays text, since reports' text values may legitimately be 'null'.
     """
-    return (
+    loaded = (
         spark.read.schema(schema)
         .option("sep", " ")
         .option("quote", "")
@@ -56,3 +61,9 @@ def import_report_text(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+    def unescaped(name: str):
+        c = F.col(name)
+        return F.when(c == _EMPTY_TEXT, F.lit("")).otherwise(F.regexp_replace(c, r"^\\\\", r"\\"))
+
+    return loaded.withColumns({f.name: unescaped(f.name) for f in schema.fields if isinstance(f.dataType, T.StringType)})

@@ -3,7 +3,8 @@
 A keyed table is a Parquet folder partitioned by a hash bucket of its key.
 Each micro-batch rewrites only the buckets it touches (dynamic partition
 overwrite, committed at job end), and every row records the batch that
-wrote it, so a replayed batch is recognised and not applied twice.
+wrote it. A replayed batch skips the buckets that already hold it and writes
+the others, so a commit that stopped part-way is completed.
 """
 
 from __future__ import annotations
@@ -18,6 +19,18 @@ def _bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _pending(rows: DataFrame, old: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's rows in buckets that do not hold this batch yet."""
+    done = old.filter(F.col("_batch") >= batch_id).select("_bucket").distinct()
+    return rows.join(done, "_bucket", "left_anti").select(*rows.columns)
+
+
+def _write(merged: DataFrame, target: str) -> None:
+    """Overwrite the buckets of ``merged``; without rows nothing is written, not even a folder."""
+    if not merged.isEmpty():
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -29,16 +42,14 @@ def replace_keys(batch: DataFrame, batch_id: int, target: str, keys: list[str],
     shared_dir(spark)
     new = batch.withColumn("_bucket", _bucket(keys, buckets)).withColumn("_batch", F.lit(batch_id).cast("long"))
     if path_exists(spark, target):
-        old = spark.read.parquet(target)
-        touched = new.select("_bucket").distinct()
-        old = old.join(touched, "_bucket", "left_semi")
-        if old.filter(F.col("_batch") >= batch_id).limit(1).count():
-            return
+        old = spark.read.schema(new.schema).parquet(target)
+        new = _pending(new, old, batch_id)
+        old = old.join(new.select("_bucket").distinct(), "_bucket", "left_semi")
         kept = old.join(new.select(*keys), [old[k].eqNullSafe(new[k]) for k in keys], "left_anti")
         merged = kept.unionByName(new).checkpoint()
     else:
         merged = new
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
+    _write(merged, target)
 
 
 def add_to_keys(
@@ -50,9 +61,9 @@ def add_to_keys(
     agg = deltas.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
     agg = agg.withColumn("_bucket", _bucket(keys, buckets))
     if path_exists(spark, target):
-        old = spark.read.parquet(target).join(agg.select("_bucket").distinct(), "_bucket", "left_semi")
-        if old.filter(F.col("_batch") >= batch_id).limit(1).count():
-            return
+        old = spark.read.parquet(target)
+        agg = _pending(agg, old, batch_id)
+        old = old.join(agg.select("_bucket").distinct(), "_bucket", "left_semi")
         o = old.drop("_batch").alias("o")
         a = agg.alias("a")
         cond = None
@@ -70,7 +81,7 @@ def add_to_keys(
     else:
         merged = agg
     merged = merged.withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target)
+    _write(merged, target)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:

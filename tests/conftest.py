@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from hitlens.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from table_helpers import data_root
 
 
 @pytest.fixture(scope="session")
@@ -59,36 +50,3 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="hitlens-case-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in ("hits", "hit_log", "sites"):
-        p = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"create view {t} as select * from read_parquet('{p}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pd.notna(pdf), None)
-    return sorted((tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False)), key=repr)
-
-
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
-    assert list(actual.columns) == list(expected.columns)
-    a, e = rows_of(actual), rows_of(expected)
-    assert len(a) == len(e), (len(a), len(e))
-    assert a == e

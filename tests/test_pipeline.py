@@ -6,7 +6,7 @@ import os
 from functools import reduce
 
 import pytest
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from hitlens import jobs
@@ -61,7 +61,7 @@ def test_missing_log_path_fails_at_once(spark):
 def test_report_text_roundtrip_law(spark, odd_dir):
     from collections import Counter
 
-    from conftest import rows_of
+    from table_helpers import rows_of
 
     got = jobs.report_text_roundtrip(spark, odd_dir).toPandas()
     want = jobs.hits_to_reports(spark, odd_dir).toPandas()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 from pyspark.sql import functions as F
 
 from hitlens.operators import apps, gaps, pages

@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root, duck
+from table_helpers import assert_same_rows, data_root, duck
 
 from hitlens import jobs
 from hitlens.operators import apps, breakdowns, gaps, pages, quality, sessions, sites, traffic, visitors
