@@ -23,6 +23,7 @@ from hitlens.operators import (
     models,
     pages,
     quality,
+    referrers,
     sessions,
     sites,
     traffic,
@@ -79,6 +80,14 @@ def page_entrances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_entrances(read_hits(spark, tables_dir))
 
 
+def session_entry_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.session_entry_pages(read_hits(spark, tables_dir))
+
+
+def referrer_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return referrers.referrer_domains(read_hits(spark, tables_dir))
+
+
 def page_exits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_exits(read_hits(spark, tables_dir))
 

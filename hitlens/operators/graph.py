@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,7 +33,7 @@ def page_move_edges(hits: DataFrame) -> DataFrame:
     )
 
 
-def _site_solver(damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 10000):
+def _site_solver(damping: float = DAMPING, tol: float = 1e-13):
     """A self-contained per-site PageRank function for grouped pandas execution."""
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -44,21 +46,20 @@ def _site_solver(damping: float = DAMPING, tol: float = 1e-13, max_iter: int = 1
         share = w / out_w[src]
         dangling = out_w == 0
         r = np.full(n, 1.0 / n)
-        for _ in range(max_iter):
+        while True:  # damping shrinks every change, so it ends
             flow = np.bincount(dst, weights=r[src] * share, minlength=n)
             nxt = (1.0 - damping) / n + damping * (flow + r[dangling].sum() / n)
             done = np.abs(nxt - r).sum() < tol
             r = nxt
             if done:
                 break
+        r /= r.sum()
         return pd.DataFrame({"app_id": pdf["app_id"].iloc[0], "path": nodes.astype(object), "rank": r})
 
     return solve
 
 
-def _distributed_rank(
-    edges: DataFrame, damping: float, max_rounds: int, tol: float = 1e-10, check_every: int = 5
-) -> DataFrame:
+def _distributed_rank(edges: DataFrame, damping: float, tol: float = 1e-10, check_every: int = 5) -> DataFrame:
     """Power iteration as Spark joins, for sites too large for one task.
 
     Each round reads the previous ranks once: one left join of ranks to
@@ -66,7 +67,7 @@ def _distributed_rank(
     without out-links (spread evenly). Ranks are saved with checkpoint()
     to the cluster's checkpoint folder every round, so plans stay short
     and a lost executor never replays earlier rounds. Iteration stops when
-    the L1 change of a round falls below tol.
+    the L1 change of a round falls below tol, however many rounds that takes.
     """
     shared_dir(edges.sparkSession)
     nodes = (
@@ -85,7 +86,7 @@ def _distributed_rank(
         .checkpoint()
     )
     ranks = nodes.select("app_id", "path", "n", (1.0 / F.col("n")).alias("rank")).checkpoint()
-    for i in range(max_rounds):
+    for i in count():
         spread = ranks.join(links, ["app_id", "path"], "left")
         flow = (
             spread.filter(F.col("dst").isNotNull())
@@ -123,7 +124,7 @@ def _distributed_rank(
 
 
 def page_rank_by_site(
-    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 500_000, max_rounds: int = 200
+    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 500_000
 ) -> DataFrame:
     """(app_id, path, rank): PageRank of each site's graph of logged moves; ranks sum to 1 per site.
 
@@ -138,7 +139,7 @@ def page_rank_by_site(
     large = sized.filter(F.col("_m") > max_edges_per_task).drop("_m")
     ranked = small.groupBy("app_id").applyInPandas(_site_solver(damping), RANK_SCHEMA)
     if large.limit(1).count():
-        ranked = ranked.unionByName(_distributed_rank(large, damping, max_rounds))
+        ranked = ranked.unionByName(_distributed_rank(large, damping))
     return ranked
 
 

@@ -64,6 +64,24 @@ def page_exits(hits: DataFrame) -> DataFrame:
     return _flag_count(hits, "is_exit", "exits")
 
 
+def session_entry_pages(hits: DataFrame) -> DataFrame:
+    """(app_id, path, entrances, sessions, bounces, bounce_rate) per landing page.
+
+    Every hit at its session's first time is an entrance, so a session can enter
+    on several pages. A session bounces if it has one hit over all sites.
+    """
+    entries = flag_hits(hits).filter(F.col("is_entrance") == 1)
+    return (
+        entries.groupBy("app_id", "path")
+        .agg(
+            F.count(F.lit(1)).alias("entrances"),
+            F.count_distinct("idvisit").alias("sessions"),
+            F.sum("is_bounce").cast("bigint").alias("bounces"),
+        )
+        .withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+    )
+
+
 def page_overview_metrics(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """page_overview without the run stamp: every page, counts zero-filled.
 
@@ -176,3 +194,11 @@ select app_id, path_duration as from_path, path as to_path, count(*) as moves,
 from hits where path_duration is not null and path_duration <> 'null'
 group by app_id, path_duration, path
 """
+
+SESSION_ENTRY_PAGES_SQL = """
+with s as (select idvisit, min(idtscr) as t0, count(*) as n from hits group by idvisit)
+select app_id, path, count(*) as entrances, count(distinct h.idvisit) as sessions,
+       count(distinct case when n = 1 then h.idvisit end) as bounces,
+       count(distinct case when n = 1 then h.idvisit end) / count(distinct h.idvisit) as bounce_rate
+from hits h join s on h.idvisit = s.idvisit and h.idtscr = s.t0 group by app_id, path
+"""

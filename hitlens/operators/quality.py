@@ -10,49 +10,28 @@ from pyspark.sql import types as T
 def hit_column_profile(hits: DataFrame) -> DataFrame:
     """Per column: rows, nulls, null_text, distinct_values, repeated_rows.
 
-    Rows are first grouped on all columns (copies collapse map-side), the
-    groups are unpivoted into (column, value) pairs and counted per value,
-    so every figure comes from one pass with combinable aggregates and no
-    per-column distinct expansion of the raw rows.
+    Each column is counted by value from a scan of that column alone, and equal
+    values meet before the shuffle. Only the count of repeated rows groups
+    whole rows.
     """
-    cols = hits.columns
-    text = {f.name for f in hits.schema.fields if isinstance(f.dataType, T.StringType)}
-    groups = hits.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    pairs = groups.select(
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(c).cast("string").alias("value"),
-                        F.lit(c in text).alias("is_text"),
-                    )
-                    for c in cols
-                ]
-            )
-        ).alias("p"),
-    ).select("p.column_name", "p.value", "p.is_text", "_n")
-    per_value = pairs.groupBy("column_name", "value", "is_text").agg(
-        F.sum("_n").alias("n"), F.count(F.lit(1)).alias("groups")
-    )
-    out = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("nulls"),
-        F.sum(F.when(F.col("is_text") & (F.col("value") == "null"), F.col("n")).otherwise(0))
-        .cast("bigint")
-        .alias("null_text"),
-        F.count("value").cast("bigint").alias("distinct_values"),
-        F.sum("groups").cast("bigint").alias("_distinct_rows"),
-    )
-    return out.select(
-        "column_name",
-        "rows",
-        "nulls",
-        "null_text",
-        "distinct_values",
-        (F.col("rows") - F.col("_distinct_rows")).alias("repeated_rows"),
-    )
+    profile = None
+    for field in hits.schema.fields:
+        value = F.col(field.name)
+        is_null_text = value == "null" if isinstance(field.dataType, T.StringType) else F.lit(False)
+        values = hits.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"), F.max(is_null_text).alias("is_null_text"))
+        column = values.agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            F.sum(F.when(F.col("is_null_text"), F.col("n"))).alias("null_text"),
+            F.count("value").alias("distinct_values"),
+        ).select(
+            F.lit(field.name).alias("column_name"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "null_text", "distinct_values")],
+        )
+        profile = column if profile is None else profile.union(column)
+    copies = hits.groupBy(*hits.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    repeated = copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar()
+    return profile.withColumn("repeated_rows", repeated)
 
 
 def deduplicate_hits(hits: DataFrame) -> DataFrame:

@@ -99,10 +99,27 @@ def test_page_rank_matches_dense_solve(spark, hits, hits_pd):
 def test_distributed_page_rank_agrees(spark, hits):
     edges = graph.page_move_edges(hits).filter(F.col("app_id") == "111")
     small = edges.groupBy("app_id").applyInPandas(graph._site_solver(), graph.RANK_SCHEMA).toPandas()
-    big = graph._distributed_rank(edges, graph.DAMPING, 25).toPandas()
+    big = graph._distributed_rank(edges, graph.DAMPING, tol=1e-3).toPandas()
     m = small.merge(big, on=["app_id", "path"])
-    # 25 rounds leave an L1 error of at most 2 * 0.85**25 (about 0.034).
-    assert len(m) == len(small) and (m.rank_x - m.rank_y).abs().sum() < 0.035
+    # After a change of d, the L1 error left is at most d * 0.85 / 0.15.
+    assert len(m) == len(small) and (m.rank_x - m.rank_y).abs().sum() < 0.006
+
+
+def test_page_rank_converges_on_slow_graphs(spark):
+    # A ring with one way out mixes slowly: rank circles for many rounds.
+    moves = [("ring", f"/{i}", f"/{(i + 1) % 12}") for i in range(12)] + [("ring", "/0", "/out"), ("pair", "/a", "/b")]
+    df = spark.createDataFrame(moves, "app_id string, path_duration string, path string")
+    got = graph.page_rank_by_site(df).toPandas()
+    edges = pd.DataFrame(moves, columns=["app_id", "src", "dst"]).assign(w=1)
+    for app, e in edges.groupby("app_id"):
+        mine = got[got.app_id == app].set_index("path")["rank"].to_dict()
+        want = _dense_pagerank(e)
+        assert set(mine) == set(want) and all(abs(mine[p] - want[p]) < 1e-9 for p in want)
+
+
+def test_page_rank_without_moves_is_empty(spark):
+    df = spark.createDataFrame([("a", None, "/x"), ("a", "null", "/y")], "app_id string, path_duration string, path string")
+    assert graph.page_rank_by_site(df).count() == 0
 
 
 def test_audience_components_match_union_find(hits, hits_pd):

@@ -12,7 +12,7 @@ import pytest
 from table_helpers import assert_same_rows, data_root, duck
 
 from hitlens import jobs
-from hitlens.operators import apps, breakdowns, gaps, pages, quality, sessions, sites, traffic, visitors
+from hitlens.operators import apps, breakdowns, gaps, pages, quality, referrers, sessions, sites, traffic, visitors
 from hitlens.sources import hitlog
 
 R = jobs.RUN_TS
@@ -29,6 +29,8 @@ CASES = {
     "page_entrances": (jobs.page_entrances, pages.PAGE_ENTRANCES_SQL),
     "page_exits": (jobs.page_exits, pages.PAGE_EXITS_SQL),
     "page_overview": (jobs.page_overview, pages.PAGE_OVERVIEW_SQL.format(run_ts=R)),
+    "session_entry_pages": (jobs.session_entry_pages, pages.SESSION_ENTRY_PAGES_SQL),
+    "referrer_domains": (jobs.referrer_domains, referrers.REFERRER_DOMAINS_SQL),
     "top_pages_per_site": (jobs.top_pages_per_site, pages.TOP_PAGES_PER_SITE_SQL),
     "page_transitions": (jobs.page_transitions, pages.PAGE_TRANSITIONS_SQL),
     "app_traffic": (jobs.app_traffic, apps.APP_TRAFFIC_SQL),
