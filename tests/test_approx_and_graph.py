@@ -192,9 +192,34 @@ def test_crawler_detection_flags_machine_visitor(spark):
         for i in range(3):
             rows.append(("s", f"u{v}", f"u{v}-1", f"/p{i}", 1772323200 + v * 1000 + i * 60, 60))
     df = spark.createDataFrame(rows, "app_id string, id string, idvisit string, path string, idtscr bigint, duration int")
-    out = models.crawler_detection(df).toPandas().set_index("id")
-    assert out.loc["bot", "is_crawler"]
-    assert not out.drop("bot").is_crawler.any()
+    found = models.crawler_detection(df).toPandas()
+    for level in ("visitor", "session"):
+        out = found[found.level == level].set_index("id")
+        assert len(out) == 41 and out.loc["bot", "is_crawler"]
+        assert not out.drop("bot").is_crawler.any()
+
+
+def test_crawler_session_is_flagged_beside_ordinary_ones(spark):
+    # Made-up traffic for the test: one of a visitor's sessions sweeps 40 pages in 40 seconds.
+    rows = [("s", "v", "sweep", f"/p{i}", 1772323200 + i, 30) for i in range(40)]
+    rows += [("s", "v", f"calm{k}", "/home", 1772400000 + k * 9000 + i * 60, 60) for k in range(20) for i in range(3)]
+    df = spark.createDataFrame(rows, "app_id string, id string, idvisit string, path string, idtscr bigint, duration int")
+    found = models.crawler_detection(df).where("is_crawler").toPandas()
+    assert list(found.idvisit) == ["sweep"]
+
+
+def test_forecast_of_open_days_young_and_silent_sites(spark):
+    # Made-up traffic for the test: hits at every hour; the last day has just begun.
+    def day(site, n, hours=24):
+        return [(site, f"{site}{n}", f"{site}{n}-{h}", 1772323200 + n * 86400 + h * 3600) for h in range(hours)]
+
+    rows = [r for n in range(14) for r in day("steady", n)] + day("steady", 14, hours=1)
+    rows += [r for n in range(11, 14) for r in day("young", n)] + [r for n in range(7) for r in day("silent", n)]
+    df = spark.createDataFrame(rows, "app_id string, id string, idvisit string, idtscr bigint")
+    fc = models.daily_traffic_forecast(df).toPandas()
+    assert set(fc.groupby("app_id").day.min()) == {"2026-03-15"} and len(fc) == 21
+    assert (fc[fc.app_id != "silent"].pageviews_forecast == 24).all()
+    assert (fc[fc.app_id == "silent"].pageviews_forecast < 12).all()
 
 
 def test_visitor_segments_cover_all_visitors(hits):
