@@ -330,20 +330,19 @@ def daily_log_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS
 
 
 def hits_to_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
-    return reports.hits_to_reports(read_hits(spark, tables_dir), run_ts)
+    root = f"{new_run_dir(spark, 'hits_to_reports')}/reports"
+    return job.hits_to_reports(read_hits(spark, tables_dir), run_ts, root)
 
 
 def report_text_roundtrip(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """The eight reports staged as text (one folder each) and loaded back typed."""
     root = new_run_dir(spark, "report_text")
-    hits = reports.cached_report_input(read_hits(spark, tables_dir))
-    metrics = reports.compute_report_metrics(hits)
+    metrics = reports.compute_report_metrics(read_hits(spark, tables_dir))
     loaded = {}
     for name in REPORT_NAMES:
         schema = report_schema(name, with_stamp=False)
         report_text.export_report_text(metrics[name].select(*schema.fieldNames()), f"{root}/{name}")
         loaded[name] = reports.stamp_run(report_text.import_report_text(spark, f"{root}/{name}", schema), run_ts)
-    hits.unpersist()
     return reports.stack_reports(loaded)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.functions.keys import join_on_keys
-from hitlens.operators.pages import _page_flag_counts
+from hitlens.operators.pages import page_flag_counts
 from hitlens.operators.visitors import new_visitor_column, visitor_counts
 
 APP_METRICS = [
@@ -49,7 +49,7 @@ def app_session_duration(hits: DataFrame) -> DataFrame:
 
 
 def _app_flag_sum(hits: DataFrame, metric: str) -> DataFrame:
-    pages = _page_flag_counts(hits)
+    pages = page_flag_counts(hits)
     return (
         pages.groupBy("app_id")
         .agg(F.sum(metric).cast("bigint").alias(metric))
@@ -73,14 +73,18 @@ def app_exits(hits: DataFrame) -> DataFrame:
 
 
 def app_overview_metrics(
-    hits: DataFrame, fix_new_visitors: bool = False, scope: list[str] | None = None
+    hits: DataFrame,
+    fix_new_visitors: bool = False,
+    scope: list[str] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The per-site report without the run stamp, every count zero-filled.
 
     Three aggregates meet on app_id: site totals straight from hits, page
     flag counts rolled up to the site, and visitor counts. Each has one row
     per site, so adaptive execution broadcasts them at run time by their
-    measured size; nothing is broadcast by assumption.
+    measured size; nothing is broadcast by assumption. ``counts`` are
+    page_flag_counts of the same hits, if they are at hand.
     """
     scope = list(scope or [])
     keys = [*scope, "app_id"]
@@ -90,7 +94,7 @@ def app_overview_metrics(
         F.sum("duration").cast("bigint").alias("total_session_duration"),
     )
     pages = (
-        _page_flag_counts(hits, scope)
+        (page_flag_counts(hits, scope) if counts is None else counts)
         .groupBy(*keys)
         .agg(
             F.sum("unique_pageviews").cast("bigint").alias("unique_pageviews"),

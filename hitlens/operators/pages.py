@@ -31,7 +31,7 @@ def page_time(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
     )
 
 
-def _page_flag_counts(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+def page_flag_counts(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
     """Views, distinct sessions and flag counts per (*scope, app_id, path), in one flagged pass."""
     scope = list(scope or [])
     flagged = flag_hits(hits, scope=scope)
@@ -82,14 +82,17 @@ def session_entry_pages(hits: DataFrame) -> DataFrame:
     )
 
 
-def page_overview_metrics(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
+def page_overview_metrics(
+    hits: DataFrame, scope: list[str] | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """page_overview without the run stamp: every page, counts zero-filled.
 
     Time credited to a path that has no view of its own in the site is left
     out here (a left join from viewed pages), but stays in the site total.
+    ``counts`` are page_flag_counts of the same hits, if they are at hand.
     """
     scope = list(scope or [])
-    counts = _page_flag_counts(hits, scope)
+    counts = page_flag_counts(hits, scope) if counts is None else counts
     times = page_time(hits, scope)
     joined = join_on_keys(counts, times, [*scope, "app_id", "path"], "left")
     return zero_fill(joined.select(*scope, "app_id", "path", *PAGE_METRICS), PAGE_METRICS)

@@ -82,11 +82,20 @@ def analyze(
     fix_new_visitors: bool = False,
     work_dir: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Turn a hit log into the eight stamped reports (lazy DataFrames over the parsed table)."""
+    """Turn a hit log into the eight stamped reports."""
     hits, _, _ = ingest_log(spark, log, work_dir, on_error)
     return compute_reports(hits.select(*REPORT_INPUT_COLUMNS), run_ts, fix_new_visitors)
 
 
+def hits_to_reports(hits: DataFrame, run_ts: str, report_root: str, fix_new_visitors: bool = False) -> DataFrame:
+    """Compute the eight reports of a hits table and append each to its own table.
+
+    Returns this run's rows read back from the report store, stacked in one long table.
+    """
+    append_reports(compute_reports(hits.select(*REPORT_INPUT_COLUMNS), run_ts, fix_new_visitors), report_root)
+    return read_run(hits.sparkSession, report_root, run_ts)
+
+
 def log_to_reports(
     spark: SparkSession,
     log: str | list[str] | DataFrame,

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlens.functions.keys import zero_fill
 from hitlens.operators.apps import app_overview_metrics
-from hitlens.operators.breakdowns import BREAKDOWNS, sessions_by
-from hitlens.operators.pages import page_overview_metrics
+from hitlens.operators.breakdowns import BREAKDOWNS, sessions_by_dimensions
+from hitlens.operators.pages import page_flag_counts, page_overview_metrics
 from hitlens.schema import HIT_COLUMNS, REPORT_COLUMNS, REPORT_NAMES, REPORTS
-from hitlens.session import spread_small_scan
+from hitlens.session import stored
 
-# The hit columns any report reads; everything else is pruned before caching.
+# The hit columns any report reads; everything else is pruned.
 REPORT_INPUT_COLUMNS = [
     "id",
     "app_id",
@@ -70,13 +69,20 @@ def report_layout(df: DataFrame, name: str) -> DataFrame:
 
 
 def compute_report_metrics(hits: DataFrame, fix_new_visitors: bool = False) -> dict[str, DataFrame]:
-    """The eight reports without the run stamp, keyed by report name."""
+    """The eight reports without the run stamp, keyed by report name.
+
+    What several reports need is computed once and stored: the page counts, with
+    their session flags, and the breakdowns. Both are far smaller than the hits.
+    """
+    counts = stored(page_flag_counts(hits), "page_counts")
+    breakdowns = stored(sessions_by_dimensions(hits), "session_breakdowns")
     out = {
-        "app_overview": app_overview_metrics(hits, fix_new_visitors),
-        "page_overview": page_overview_metrics(hits),
+        "app_overview": app_overview_metrics(hits, fix_new_visitors, counts=counts),
+        "page_overview": page_overview_metrics(hits, counts=counts),
     }
-    for _, (report, cols) in BREAKDOWNS.items():
-        out[report] = sessions_by(hits, *cols)
+    for dimension, (report, cols) in BREAKDOWNS.items():
+        values = [F.col(stacked).alias(c) for stacked, c in zip(("value", "ref_type"), cols)]
+        out[report] = breakdowns.filter(F.col("dimension") == dimension).select("app_id", *values, "sessions")
     return out
 
 
@@ -119,29 +125,6 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def cached_report_input(hits: DataFrame) -> DataFrame:
-    """The columns reports read, persisted so all eight reports share one scan.
-
-    MEMORY_AND_DISK: partitions that do not fit spill to executor disk, and a
-    lost executor's blocks are rebuilt from the scan lineage. A small input
-    scanned as fewer partitions than cores is spread first, so the reports'
-    map stages over the cache run in parallel.
-    """
-    cols = [c for c in REPORT_INPUT_COLUMNS if c in hits.columns]
-    return spread_small_scan(hits.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def hits_to_reports(hits: DataFrame, run_ts: str, fix_new_visitors: bool = False) -> DataFrame:
-    """The eight reports of a hits table, stamped and stacked in one long table.
-
-    The pruned hits are persisted, so executing the result reads hits once;
-    call unpersist on the input of cached_report_input (or clear the cache)
-    when done.
-    """
-    shared = cached_report_input(hits)
-    return stack_reports(compute_reports(shared, run_ts, fix_new_visitors))
-
-
 def _input_columns_check() -> None:
     missing = [c for c in REPORT_INPUT_COLUMNS if c not in HIT_COLUMNS]
     assert not missing, missing
