@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hitlens.functions.time import utc_day
 from hitlens.operators.apps import app_overview_metrics
@@ -235,29 +234,45 @@ def committed_hits(spark: SparkSession, store: str) -> DataFrame:
 # ---------------------------------------------------------------- daily page report merge
 
 
+DAILY_PAGE_METRICS = ["pageviews", "unique_pageviews", "bounces", "entrances", "exits", "total_time_on_page"]
+DAILY_PAGE_SCHEMA = (
+    "app_id string, path string, " + ", ".join(f"{m} long" for m in DAILY_PAGE_METRICS) + ", merge_id string, day string"
+)
+MERGE_SCHEMA = "day string, merge_id string, version long"
+
+
 def merge_daily_page_overview(hits: DataFrame, target: str) -> None:
     """Merge the per-day page report of `hits` into a target keyed by (day, app_id, path).
 
     Every UTC day present in `hits` is recomputed from those rows alone and
-    its partition replaced: keys of that day are updated, new ones inserted
-    and vanished ones deleted, while other days stay. The partition swap is
-    committed at job end, so a failed merge leaves the table as it was.
+    takes the place of that day's earlier report: its keys are updated, new
+    ones inserted and vanished ones deleted, while other days stay. The days
+    are written beside the older ones; readers turn to all of them at once
+    when the merge's entry, a single file, appears in the target's ledger. So
+    a merge that fails at any point leaves the table as it was. Merge into one
+    target from one job at a time. Replaced days stay on disk.
     """
+    spark, target, merge_id = hits.sparkSession, target.rstrip("/"), uuid.uuid4().hex
     daily = page_overview_metrics(hits.withColumn("day", utc_day("idtscr")), ["day"])
-    (
-        daily.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(target)
-    )
+    daily.write.partitionBy("day").parquet(f"{target}/days/merge_id={merge_id}")
+    version = 0
+    if _exists(spark, f"{target}/merges"):
+        version = spark.read.schema(MERGE_SCHEMA).parquet(f"{target}/merges").agg(F.max("version")).first()[0] or 0
+    days = _merged_days(spark, target).where(F.col("merge_id") == merge_id).select("day", "merge_id").distinct()
+    entry = days.withColumn("version", F.lit(version + 1).cast("long"))
+    entry.coalesce(1).write.mode("append").parquet(f"{target}/merges")
+
+
+def _merged_days(spark: SparkSession, target: str) -> DataFrame:
+    """The days of all merges, finished or not."""
+    return spark.read.schema(DAILY_PAGE_SCHEMA).parquet(f"{target}/days")
 
 
 def read_daily_page_overview(spark: SparkSession, target: str) -> DataFrame:
-    """The merged per-day page report."""
-    cols = ["day", "app_id", "path", "pageviews", "unique_pageviews", "bounces", "entrances", "exits", "total_time_on_page"]
-    schema = T.StructType(
-        [T.StructField("app_id", T.StringType()), T.StructField("path", T.StringType())]
-        + [T.StructField(c, T.LongType()) for c in cols[3:]]
-        + [T.StructField("day", T.StringType())]
-    )
-    return spark.read.schema(schema).parquet(target).select(*cols)
+    """The merged per-day page report: each day as its latest finished merge left it."""
+    target = target.rstrip("/")
+    merges = spark.read.schema(MERGE_SCHEMA).parquet(f"{target}/merges")
+    latest = merges.groupBy("day").agg(F.max_by("merge_id", "version").alias("merge_id"))
+    rows = _merged_days(spark, target)
+    current = (rows["merge_id"] == latest["merge_id"]) & rows["day"].eqNullSafe(latest["day"])
+    return rows.join(latest, current, "left_semi").select("day", "app_id", "path", *DAILY_PAGE_METRICS)

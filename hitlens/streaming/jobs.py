@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hitlens.functions.time import epoch_seconds, hour_start
+from hitlens.functions.time import epoch_seconds, hour_start, utc_day
 from hitlens.schema import LOG_LINE_SCHEMA, STORED_HIT_SCHEMA
 from hitlens.sources.hitlog import parsed_with_outcome, read_parsed_hits, read_quarantine
 from hitlens.streaming.keyed import add_to_keys, path_exists, read_keyed, replace_keys
@@ -153,9 +153,12 @@ def start_hourly_traffic(
         now = read_keyed(spark_, clock_path).select(epoch_seconds("clock").alias("t"))
         hours = read_keyed(spark_, f"{out_dir}/hours")
         closed = hours.join(now, hours["hour_start"] + 3600 + allowed_lateness <= now["t"], "inner")
-        replace_keys(
-            closed.select("app_id", "hour_start", "pageviews"), batch_id, f"{out_dir}/closed", ["app_id", "hour_start"]
-        )
+        closed = closed.select("app_id", "hour_start", "pageviews")
+        if path_exists(spark_, f"{out_dir}/closed"):
+            emitted = read_keyed(spark_, f"{out_dir}/closed")
+            same_hour = [closed[c].eqNullSafe(emitted[c]) for c in ("app_id", "hour_start")]
+            closed = closed.join(emitted, same_hour, "left_anti")
+        replace_keys(closed, batch_id, f"{out_dir}/closed", ["app_id", "hour_start"])
 
     return (
         agg.writeStream.outputMode("update")
@@ -180,31 +183,44 @@ def read_hourly_traffic(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_dedup_hits(
-    spark: SparkSession,
-    source: str,
-    out_dir: str,
-    checkpoint: str,
-    retry_window: str = "1 hour",
-    max_files: int | None = None,
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files: int | None = None
 ) -> StreamingQuery:
     """Append each distinct hit once; collector retries (rows equal in every column) are dropped.
 
-    Copies carry the same arrival time, so state only has to remember rows
-    for retry_window of arrival time: the watermark on received_at evicts
-    older rows and keeps state bounded however long the stream runs.
+    Copies carry the same arrival time, so a batch is compared with the stored
+    hits of its own arrival days and nothing else. No hit is ever too late, in
+    whatever order files arrive, and no state grows with the stream. Each batch
+    has its own partitions, which a replay of the batch overwrites.
     """
     hits = _read(spark, source, STORED_HIT_SCHEMA, max_files)
-    deduped = hits.withWatermark("received_at", retry_window).dropDuplicates()
-    return (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start(out_dir)
-    )
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(utc_day(epoch_seconds("received_at")), F.lit("none"))
+        batch = df.dropDuplicates().withColumns({"_day": day, "_batch": F.lit(batch_id).cast("long")}).persist()
+        new = batch
+        if path_exists(df.sparkSession, out_dir):
+            days = [r["_day"] for r in batch.select("_day").distinct().collect()]  # as many as calendar days
+            stored = _stored_hits(df.sparkSession, out_dir).where(F.col("_day").isin(days) & (F.col("_batch") < batch_id))
+            equal = [batch[c].eqNullSafe(stored[c]) for c in STORED_HIT_SCHEMA.names]
+            new = batch.join(stored, equal, "left_anti")
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_day", "_batch")
+            .parquet(out_dir)
+        )
+        batch.unpersist()
+
+    return hits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
+
+
+def _stored_hits(spark: SparkSession, out_dir: str) -> DataFrame:
+    partitions = [T.StructField("_day", T.StringType()), T.StructField("_batch", T.LongType())]
+    return spark.read.schema(T.StructType([*STORED_HIT_SCHEMA.fields, *partitions])).parquet(out_dir)
 
 
 def read_dedup_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(STORED_HIT_SCHEMA).parquet(out_dir)
+    return _stored_hits(spark, out_dir).select(*STORED_HIT_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- gap sessions

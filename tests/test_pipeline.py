@@ -131,7 +131,7 @@ def test_store_append_keeps_every_run(spark, small_dir):
     report_store.append_reports(reps, root)
     n = reports.stack_reports(reps).count()
     assert report_store.read_run(spark, root, R).count() == 2 * n
-    report_store.replace_run(reps, root)
+    report_store.replace_run(reps, root, R)
     assert report_store.read_run(spark, root, R).count() == n
 
 

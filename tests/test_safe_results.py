@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlens.functions.time import zoned_day
+from hitlens.plans.job import merge_daily_page_overview, read_daily_page_overview
+from hitlens.plans.reports import compute_reports
 from hitlens.operators.components import connected_components
 from hitlens.operators.graph import site_audience_components
+from hitlens.sources.report_store import read_run, replace_run
 from hitlens.sources.report_text import export_report_text, import_report_text
+from hitlens.streaming import jobs as streams
 from hitlens.streaming.keyed import add_to_keys, read_keyed, replace_keys
+from hitlens.tables import read_hits
 
 ROWS = "k string, v long"
 
@@ -82,3 +87,65 @@ def test_empty_text_null_and_backslashes_survive_staging(spark, scratch):
     rows = [("", 1, None), (None, None, ""), ("\\e", 2, "\\\\e"), ("null", 3, "a\\b"), ("\\", 4, "x")]
     export_report_text(spark.createDataFrame(rows, schema), f"{scratch}/text")
     assert {tuple(r) for r in import_report_text(spark, f"{scratch}/text", schema).collect()} == set(rows)
+
+
+def test_a_rerun_without_rows_replaces_the_earlier_attempt(spark, small_dir, scratch):
+    first, second = "2026-04-01 00:00:00.000", "2026-04-02 00:00:00.000"
+    hits = read_hits(spark, small_dir)
+    for run_ts in (first, second):
+        replace_run(compute_reports(hits, run_ts), scratch, run_ts)
+    kept = read_run(spark, scratch, second).count()
+    replace_run(compute_reports(hits.limit(0), first), scratch, first)
+    assert read_run(spark, scratch, first).count() == 0 and read_run(spark, scratch, second).count() == kept > 0
+
+
+def test_a_merge_that_stops_leaves_the_daily_report_as_it_was(spark, small_dir, scratch):
+    def rows() -> set:
+        return {tuple(r) for r in read_daily_page_overview(spark, scratch).collect()}
+
+    hits = read_hits(spark, small_dir)
+    merge_daily_page_overview(hits, scratch)
+    before = rows()
+    page = hits.select("path").first()[0]
+    broken = F.when(F.col("path") == page, F.raise_error(F.lit("stopped"))).otherwise(F.col("path"))
+    with pytest.raises(Exception, match="stopped"):
+        merge_daily_page_overview(hits.withColumn("path", broken), scratch)
+    # Days written by a merge that never reached its ledger entry.
+    unfinished = read_daily_page_overview(spark, scratch).withColumn("pageviews", F.lit(0).cast("long"))
+    unfinished.write.partitionBy("day").parquet(f"{scratch}/days/merge_id=unfinished")
+    assert rows() == before
+    merge_daily_page_overview(hits.where(F.col("path") != page), scratch)
+    assert rows() and page not in {r[2] for r in rows()}
+
+
+def land_and_run(spark, parts, start, scratch) -> None:
+    """Land each part in a watched folder and let a query, started anew each time, take it in."""
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        query = start(f"{scratch}/source", f"{scratch}/checkpoint")
+        query.processAllAvailable()
+        query.stop()
+
+
+def test_hits_that_arrive_out_of_order_are_kept_once(spark, small_dir, scratch):
+    hits = read_hits(spark, small_dir)
+    middle = hits.approxQuantile("idtscr", [0.5], 0.01)[0]
+    late, early = hits.where(F.col("idtscr") >= middle), hits.where(F.col("idtscr") < middle)
+    unstamped = late.limit(3).withColumn("received_at", F.lit(None).cast("timestamp"))
+    parts = [late.union(unstamped), early.union(late.limit(50)).union(unstamped)]
+    land_and_run(spark, parts, lambda src, ck: streams.start_dedup_hits(spark, src, f"{scratch}/out", ck), scratch)
+    got, want = streams.read_dedup_hits(spark, f"{scratch}/out"), hits.union(unstamped).distinct()
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_a_closed_hour_is_emitted_once(spark, small_dir, scratch):
+    hits = read_hits(spark, small_dir)
+    cuts = hits.select(F.unix_seconds("received_at").alias("t")).approxQuantile("t", [0.3, 0.6], 0.01)
+    at = F.unix_seconds("received_at")
+    parts = [hits.where(at < cuts[0]), hits.where((at >= cuts[0]) & (at < cuts[1])), hits.where(at >= cuts[1])]
+    closed, seen = f"{scratch}/out/closed", {}
+    for part in parts:
+        land_and_run(spark, [part], lambda src, ck: streams.start_hourly_traffic(spark, src, f"{scratch}/out", ck), scratch)
+        now = {(r["app_id"], r["hour_start"]): (r["pageviews"], r["_batch"]) for r in spark.read.parquet(closed).collect()}
+        assert seen.items() <= now.items() and len(now) > len(seen)
+        seen = now
