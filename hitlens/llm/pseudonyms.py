@@ -207,14 +207,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     texts.
     """
     found = F.coalesce(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0)), F.array().cast("array<string>"))
-    new = F.transform("found_values", lambda v: pseudonym(v, key))
-    marked = docs.withColumn("found_values", found).withColumn("new_values", new)
+    new = F.transform("_found_values", lambda v: pseudonym(v, key))
+    marked = docs.withColumn("_found_values", found).withColumn("_new_values", new)
     gaps = F.split("text", PATTERN, -1)
     rebuilt = let(
-        F.col("new_values"),
+        F.col("_new_values"),
         lambda new: F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.coalesce(F.get(new, i), F.lit("")))), ""),
     )
-    changed = F.filter(F.arrays_zip("found_values", "new_values"), lambda v: v["found_values"] != v["new_values"])
+    changed = F.filter(F.arrays_zip("_found_values", "_new_values"), lambda v: v["_found_values"] != v["_new_values"])
     return marked.withColumns(
-        {"text": F.when(F.size("found_values") > 0, rebuilt).otherwise(F.col("text")), "n_replaced": F.size(changed)}
-    ).drop("found_values", "new_values")
+        {"text": F.when(F.size("_found_values") > 0, rebuilt).otherwise(F.col("text")), "n_replaced": F.size(changed)}
+    ).drop("_found_values", "_new_values")

@@ -100,23 +100,25 @@ def with_quality(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.split(text, "\n")
-    words = docs.withColumns({"words": words_of(F.col("text")), "lines": lines, "passed": F.filter(lines, lambda x: ~line_fails(x))})
-    full_lines = F.filter("lines", lambda x: x.rlike(r"\S"))
+    passed = F.filter(lines, lambda x: ~line_fails(x))
+    # Working columns have names of their own, so that columns of docs such as "words" stay.
+    words = docs.withColumns({"_quality_words": words_of(F.col("text")), "_quality_lines": lines, "_quality_passed": passed})
+    full_lines = F.filter("_quality_lines", lambda x: x.rlike(r"\S"))
     counted = words.withColumns(
         {
-            "n_words": F.size("words").cast("long"),
-            "word_chars": F.char_length(F.array_join("words", "")).cast("long"),
+            "n_words": F.size("_quality_words").cast("long"),
+            "word_chars": F.char_length(F.array_join("_quality_words", "")).cast("long"),
             "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
             "n_dup_lines": let(full_lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "n_repeat_words": repeated_words(F.col("words")).cast("long"),
-            "clean_text": F.when(F.col("text").isNotNull(), F.array_join("passed", "\n")),
+            "n_repeat_words": repeated_words(F.col("_quality_words")).cast("long"),
+            "clean_text": F.when(F.col("text").isNotNull(), F.array_join("_quality_passed", "\n")),
         }
     )
     too_short = F.col("n_words") < MIN_WORDS
     repeats = 100 * F.col("n_repeat_words") > int(100 * MAX_REPEATED_SHARE) * F.col("n_words")
     judged = counted.withColumn("base_failed", too_short | repeats)
     lost = F.char_length(F.coalesce("clean_text", F.lit(""))) < F.char_length(text) * (1 - MAX_LOST_SHARE)
-    return judged.withColumn("kept", ~F.col("base_failed") & ~lost).drop("words", "lines", "passed")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~lost).drop("_quality_words", "_quality_lines", "_quality_passed")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -44,3 +44,9 @@ def test_failing_lines_go_and_documents_that_lose_most_of_their_text(spark):
     assert [(r.doc_id, r.kept) for r in out] == [(1, True), (2, True), (3, False), (4, False), (5, False), (6, False), (None, True), (1, True)]
     assert out[0].clean_text == body and out[1].clean_text == body and out[4].clean_text is None
     assert quality_report(docs.limit(0)).count() == 0
+
+
+def test_other_columns_of_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c")], DOCS).selectExpr("*", "'w' as words", "2 as lines", "3 as passed")
+    out = with_quality(docs).first()
+    assert (out.words, out.lines, out.passed, out.n_words) == ("w", 2, 3, 3)
