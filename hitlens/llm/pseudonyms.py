@@ -20,11 +20,11 @@ SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 ISO_DATE = r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])"
 DOTTED_DATE = r"(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w)"
 SLASHED_DATE = r"(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])"
-PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)"
+PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
-CREDENTIAL = r"(?<!\w)(?:password|passwd|token|secret|api_key)\s*[=:]\s*\"?[A-Za-z0-9+/_-]{8,}"
+CREDENTIAL = r"(?<!\w)(?i:password|passwd|token|secret|api_key)\s*[=:]\s*\"?[A-Za-z0-9+/_-]{8,}"
 PATTERN = "|".join(
     [IPV4, SOCIAL_SECURITY, ISO_DATE, DOTTED_DATE, SLASHED_DATE, PHONE, CARD, EMAIL, ACCESS_KEY, CREDENTIAL]
 )
@@ -137,10 +137,23 @@ def _card(value: Column, digits: Column, key: str) -> Column:
 
 
 def _phone(value: Column, digits: Column, key: str) -> Column:
-    """North American numbers: the area and exchange codes stay valid, a country code stays."""
+    """North American numbers: a country code stays, and valid numbers become valid ones.
+
+    Area and exchange codes below 200 aren't assigned, but stand in texts; they
+    are permuted among themselves, so that no two numbers become equal.
+    """
     national, part = F.right(digits, F.lit(10)), lambda at, n: F.substr(F.right(digits, F.lit(10)), F.lit(at), F.lit(n)).cast("long")
-    pair = permute_pair(part(1, 3) - 200, (part(4, 3) - 200) * 10_000 + part(7, 4), (800, 8_000_000), key, "phone")
-    new = let(pair, lambda p: F.concat((p["l"] + 200).cast("string"), (p["r"] + 2_000_000).cast("string")))
+    first = lambda code: F.when(code < 200, 0).otherwise(200)
+    size = lambda code: F.when(code < 200, 200).otherwise(800)
+    area, exchange = part(1, 3), part(4, 3)
+    pair = permute_pair(
+        area - first(area),
+        (exchange - first(exchange)) * 10_000 + part(7, 4),
+        (size(area), size(exchange) * 10_000),
+        key,
+        "phone",
+    )
+    new = let(pair, lambda p: F.concat(_padded(p["l"] + first(area), 3), _padded(p["r"] + first(exchange) * 10_000, 7)))
     lead = F.substr(digits, F.lit(1), F.char_length(digits) - F.char_length(national))
     return _put_digits(value, F.concat(lead, new))
 
@@ -184,16 +197,18 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail their format's checks stay."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     local, secret = F.substring_index(value, "@", 1), F.regexp_extract(value, r"[A-Za-z0-9+/_-]+$", 0)
+    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull()
     lead = lambda rest: F.substr(value, F.lit(1), F.char_length(value) - F.char_length(rest))
     return (
         F.when(value.contains("@"), F.concat(permute_letters(local, key, "email"), F.substr(value, F.char_length(local) + 1)))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_letters(F.substr(value, F.lit(5)), key, "access key")))
-        .when(value.rlike("^[a-z]"), F.concat(lead(secret), permute_letters(secret, key, "credential")))
+        .when(value.rlike("^[A-Za-z]"), F.concat(lead(secret), permute_letters(secret, key, "credential")))
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _ipv4(value, key))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social_security(value, digits, key))
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, "yyyy-MM-dd", key))
         .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
-        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "MM/dd/yyyy", key))
+        .when(value.rlike(r"^\d\d/\d\d/\d{4}$") & month_first, _date(value, "MM/dd/yyyy", key))
+        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "dd/MM/yyyy", key))
         .when(F.char_length(digits) >= 13, _card(value, digits, key))
         .otherwise(_phone(value, digits, key))
     )
