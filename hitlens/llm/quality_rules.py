@@ -16,10 +16,15 @@ WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_SHARE = 0.3
 
-PUNCTUATION = r"[\p{P}\p{S}]"
+PUNCTUATION = r"[\p{P}\p{S}&&[^.,;:!?…()'\"‘’‚‛“”„‟«»‹›¿¡–—-]]|(?<=[!?-])[!?-]|[!?-](?=[!?-])"
+"""Symbols, and marks in a row; single sentence marks, dashes brackets and quotation marks belong to any text."""
+
 MAX_PUNCTUATION_SHARE = 0.15
 """A line with more punctuation among its characters is a table, code or shouting."""
 
+SPARE_MARKS = 2
+"""So many symbols or repeated marks never fail a line with a letter or digit, however short it is: "$5", "Q&A"."""
+
 NAVIGATION = r"(?:\S+\s*[|»›·•>]\s*){3}"
 """Three items in a row that separators divide: a menu, bread crumbs or a table row."""
 
@@ -83,7 +88,11 @@ def _repeated_words(words: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule; blank lines pass."""
-    share = F.regexp_count(line, F.lit(PUNCTUATION)) > F.char_length(line) * MAX_PUNCTUATION_SHARE
+    marks = F.regexp_count(line, F.lit(PUNCTUATION))
+    spare = F.when(line.rlike(r"[\p{L}\p{N}]"), SPARE_MARKS).otherwise(0)
+    allowed = F.char_length(line) * MAX_PUNCTUATION_SHARE
+    # The plain count is quick and never smaller, so that few lines need the other.
+    share = (F.regexp_count(line, F.lit(r"[\p{P}\p{S}]")) > allowed) & (marks > spare) & (marks > allowed)
     return share | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
 
 

@@ -46,6 +46,14 @@ def test_failing_lines_go_and_documents_that_lose_most_of_their_text(spark):
     assert quality_report(docs.limit(0)).count() == 0
 
 
+def test_short_sentences_and_dialogue_stay(spark):
+    lines = ["It.", "For.", '"Yes," he said.', "“No!”", "« Oui ? »", "- Why?", "Wait...", "It's $5.", "Q&A", "No!!", "(Laughs.)", "He left."]
+    junk = ["***", "if (x[i] == {}) { y(&z); }", "WIN!!! $$$ CASH!!!"]
+    text = "\n".join(lines)
+    kept, mixed = with_quality(spark.createDataFrame([(1, text), (2, "\n".join(lines + junk))], DOCS)).orderBy("doc_id").collect()
+    assert kept.kept and kept.clean_text == mixed.clean_text == text
+
+
 def test_other_columns_of_documents_stay(spark):
     docs = spark.createDataFrame([(1, "a b c")], DOCS).selectExpr("*", "'w' as words", "2 as lines", "3 as passed")
     out = with_quality(docs).first()
