@@ -1,6 +1,7 @@
 """Finding benchmark items inside training documents.
 
-A window as long as a benchmark item slides over each document, word by word.
+A window as long as a benchmark item slides over each document, word by word; a
+document shorter than the item is one window as a whole.
 Windows get SimHash fingerprints; an index over blocks of the fingerprints'
 bits finds all items of that length within a radius, and the exact similarity
 of the weighted word shingles decides. Windows that share too few shingles with
@@ -123,12 +124,15 @@ class Benchmark:
             if len(hits):
                 known[k] = shingles, hits
         for n, (entries, index) in self.lengths.items() if known else ():
-            if n > len(words) or min(SHINGLE_WORDS, n) not in known:
+            if min(SHINGLE_WORDS, n) not in known:
                 continue
             shingles, hits = known[min(SHINGLE_WORDS, n)]
-            size = len(entries[0][1])
-            # Two sets of one size with similarity s share 2s / (1 + s) of their shingles.
-            least = int(np.ceil(2 * self.similarity / (1 + self.similarity) * size - 1e-9))
+            of_item = len(entries[0][1])
+            size = min(of_item, len(shingles))
+            # Two sets with similarity s share s / (1 + s) of the sum of their sizes, and no more than the smaller has.
+            least = int(np.ceil(self.similarity / (1 + self.similarity) * (size + of_item) - 1e-9))
+            if least > size:
+                continue
             starts = self._rich_windows(hits, size, least, len(shingles))
             if not len(starts):
                 continue
@@ -138,7 +142,7 @@ class Benchmark:
                     item_id, item = entries[i]
                     alike = weighted_similarity(shingles[at : at + size], item)
                     if alike >= self.similarity and alike > best.get(item_id, (0,))[0]:
-                        best[item_id] = alike, at, n
+                        best[item_id] = alike, at, min(n, len(words))
         return best
 
     @staticmethod
@@ -156,8 +160,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     """(doc_id, item_id, similarity, first_word, n_words): items of ``benchmark`` found in ``docs``.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. An item is
-    found if a window of as many words has a weighted 5-word-shingle similarity
-    of ``similarity`` or more; one row tells its best window. Items of fewer
+    found if a window of as many words, or the whole of a shorter document, has a
+    weighted 5-word-shingle similarity of ``similarity`` or more; one row tells
+    its best window. Items of fewer
     than five words must occur word for word; items without words, and null
     texts, match nothing. Repeated rows give repeated matches, repeated items
     one. The benchmark is the query set: it is compared in parts of 32 MB, each

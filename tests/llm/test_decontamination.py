@@ -28,10 +28,12 @@ def test_matches_are_those_of_all_windows(spark):
             at = rng.randint(0, len(words))
             words[at:at] = part
         docs[d] = words
+    for i, item in items.items():  # documents shorter than the item, some by too much
+        docs |= {1000 + 10 * i + cut: item[cut // 2 : len(item) - (cut + 1) // 2] for cut in (1, 2, 5, 9)}
     expected = {}
     for d, words in docs.items():
         for i, item in items.items():
-            best = max((plain_similarity(words[a : a + len(item)], item) for a in range(len(words) - len(item) + 1)), default=0)
+            best = max((plain_similarity(words[a : a + len(item)], item) for a in range(max(1, len(words) - len(item) + 1))), default=0)
             if best >= 0.8:
                 expected[d, i] = round(best, 9)
     rows = [(d, " ".join(w).upper() + ".") for d, w in docs.items()]
@@ -39,7 +41,7 @@ def test_matches_are_those_of_all_windows(spark):
         spark.createDataFrame(rows, "doc_id long, text string"),
         spark.createDataFrame([(i, ", ".join(w)) for i, w in items.items()], "item_id long, text string"),
     ).collect()
-    assert len(expected) > 15
+    assert len(expected) > 15 and sum(d >= 1000 for d, _ in expected) > 15
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in out} == expected
 
 
