@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from hitlens.llm.decontamination import benchmark_matches
+from hitlens.llm.jaccard_join import similar_documents
 from hitlens.llm.near_duplicates import near_duplicates
 from hitlens.llm.packing import pack
 from hitlens.llm.pseudonyms import replace_personal_data
@@ -46,6 +47,11 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
 
 
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the group of those that share at least 85 % of their 4-word shingles."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, and which exceed 4096 tokens."""
     return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), limit=4096)
