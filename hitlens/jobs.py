@@ -18,21 +18,25 @@ from hitlens.operators import (
     apps,
     approx,
     breakdowns,
+    concurrency,
+    funnel,
     gaps,
     graph,
     models,
     pages,
     quality,
     referrers,
+    related,
     sessions,
     sites,
     traffic,
     visitors,
 )
-from hitlens.plans import job, reports
+from hitlens.plans import corrections, job, reports
 from hitlens.schema import REPORT_NAMES, STORED_HIT_SCHEMA, report_schema
 from hitlens.session import new_run_dir
 from hitlens.sources import hitlog, report_text
+from hitlens.sources.day_store import create_store
 from hitlens.tables import read_hits, read_log_lines, read_sites
 
 RUN_TS = "2026-03-29 00:00:00.000"
@@ -61,6 +65,14 @@ def gap_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gaps.gap_sessions(read_hits(spark, tables_dir))
 
 
+def peak_concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_sessions(read_hits(spark, tables_dir))
+
+
+def section_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnel.section_funnel(read_hits(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- pages
 
 
@@ -104,6 +116,10 @@ def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_transitions(read_hits(spark, tables_dir))
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related.related_pages(read_hits(spark, tables_dir))
+
+
 def page_rank_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.page_rank_by_site(read_hits(spark, tables_dir))
 
@@ -182,6 +198,10 @@ def visitor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame
     return visitors.visitor_retention_cohorts(read_hits(spark, tables_dir))
 
 
+def rolling_active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.rolling_active_visitors(read_hits(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- breakdowns
 
 
@@ -281,6 +301,14 @@ def hit_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hit_column_profile(read_hits(spark, tables_dir))
 
 
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.spelling_variants(read_hits(spark, tables_dir))
+
+
+def missing_log_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.missing_log_hours(read_log_lines(spark, tables_dir))
+
+
 def deduplicated_app_overview(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """Per-site report over hits with exact copies removed; the de-duplicated hits are written first."""
     out = f"{new_run_dir(spark, 'deduplicated_hits')}/hits"
@@ -321,6 +349,11 @@ def log_to_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -
     return job.log_to_reports(spark, read_log_lines(spark, tables_dir), run_ts, root, on_error="quarantine")
 
 
+def log_to_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session table of all log lines, bad lines quarantined."""
+    return job.log_to_sessions(spark, read_log_lines(spark, tables_dir), new_run_dir(spark, "log_to_sessions"))
+
+
 def daily_log_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     root = new_run_dir(spark, "daily_log_reports")
     return job.daily_log_reports(spark, read_log_lines(spark, tables_dir), run_ts, root)
@@ -334,6 +367,14 @@ def hits_to_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS)
     return job.hits_to_reports(read_hits(spark, tables_dir), run_ts, root)
 
 
+def restate_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's site figures published on time, then restated with late hits; returns what changed."""
+    root, hits = new_run_dir(spark, "daily_figures"), read_hits(spark, tables_dir)
+    create_store(spark, root)
+    corrections.publish_days(hits, root)
+    return corrections.restate_days(hits, root)
+
+
 def report_text_roundtrip(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     """The eight reports staged as text (one folder each) and loaded back typed."""
     root = new_run_dir(spark, "report_text")

@@ -1,8 +1,8 @@
-"""Data-quality views of a hits table: column profile and exact de-duplication."""
+"""Data-quality views of hits and log files: column profile, copies, spelling variants, missing hours."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,4 +66,82 @@ _HITS_PROFILE_COLUMNS = [
     ("received_at", False),
 ]
 
+SPELLED_DIMENSIONS = ("os_type", "browser_type", "device_type", "location", "language")
+
+
+def plain_spelling(value: Column) -> Column:
+    """A value without outer white space, in lower case and with '_' for '-'."""
+    return F.lower(F.translate(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""), "-", "_"))
+
+
+def spelling_variants(hits: DataFrame) -> DataFrame:
+    """(dimension, value, standard_value, hits): values of a breakdown that differ only in spelling.
+
+    Values are alike if ``plain_spelling`` makes them equal; accents matter, and
+    null is no value. standard_value is the spelling that most rows hold, ties
+    going to the first in code point order; hits are the value's own rows.
+    """
+    counted = None
+    for name in SPELLED_DIMENSIONS:
+        values = hits.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("hits"))
+        values = values.select(F.lit(name).alias("dimension"), "value", "hits")
+        counted = values if counted is None else counted.unionByName(values)
+    alike = Window.partitionBy("dimension", plain_spelling(F.col("value")))
+    best_first = F.struct((-F.col("hits")).alias("rows"), F.col("value"))
+    return (
+        counted.select("*", F.count(F.lit(1)).over(alike).alias("spellings"), F.min(best_first).over(alike).alias("best"))
+        .where("spellings > 1")
+        .select("dimension", "value", F.col("best.value").alias("standard_value"), "hits")
+    )
+
+
+LOG_FILE = r"(?s)^(.+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/([01][0-9]|2[0-3])\.log$"
+
+
+def missing_log_hours(lines: DataFrame) -> DataFrame:
+    """(collector, first_missing, last_missing, hours): the runs of hours for which a collector has no log file.
+
+    Files are named COLLECTOR/yyyy-MM-dd/HH.log, in UTC; other names are passed
+    over. Only hours between a collector's first and last file can be missing.
+    How many lines a file has, and how often it was read, does not matter.
+    """
+    part = lambda i: F.regexp_extract("source_file", LOG_FILE, i)
+    days = F.datediff(part(2).try_cast("date"), F.lit("1970-01-01").cast("date"))
+    files = lines.select("source_file").distinct().where(F.col("source_file").rlike(LOG_FILE))
+    hours = files.select(part(1).alias("collector"), (days * 24 + part(3).cast("int")).alias("hour")).where("hour is not null")
+    before = F.lag("hour").over(Window.partitionBy("collector").orderBy("hour"))
+
+    def as_text(hour: Column) -> Column:
+        day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
+        return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), F.lpad(F.pmod(hour, F.lit(24)).cast("string"), 2, "0"))
+
+    return (
+        hours.withColumn("before", before)
+        .where("hour > before + 1")
+        .select(
+            "collector",
+            as_text(F.col("before") + 1).alias("first_missing"),
+            as_text(F.col("hour") - 1).alias("last_missing"),
+            (F.col("hour") - F.col("before") - 1).cast("bigint").alias("hours"),
+        )
+    )
+
+
 HIT_COLUMN_PROFILE_SQL = hit_column_profile_sql(_HITS_PROFILE_COLUMNS)
+
+SPELLING_VARIANTS_SQL = """
+with v as (unpivot (select os_type, browser_type, device_type, location, language from hits)
+  on os_type, browser_type, device_type, location, language into name dimension value value),
+n as (select dimension, value, lower(replace(trim(value), '-', '_')) as spelling, count(*) as hits from v group by all)
+select dimension, value, first_value(value) over (partition by dimension, spelling order by hits desc, value) as standard_value, hits
+from n window w as (partition by dimension, spelling) qualify count(*) over w > 1
+"""
+
+MISSING_LOG_HOURS_SQL = r"""
+with f as (select distinct regexp_extract(source_file, '^(.+)/([0-9-]{10})/([0-9]{2})[.]log$', ['c', 'd', 'h']) as p from hit_log),
+h as (select p.c as collector, try_cast(p.d || ' ' || p.h || ':00:00' as timestamp) as hour from f),
+g as (select *, lag(hour) over (partition by collector order by hour) as before from h where hour is not null)
+select collector, strftime(before + interval 1 hour, '%Y-%m-%d %H') as first_missing,
+  strftime(hour - interval 1 hour, '%Y-%m-%d %H') as last_missing, date_diff('hour', before, hour) - 1 as hours
+from g where hour > before + interval 1 hour
+"""

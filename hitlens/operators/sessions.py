@@ -113,6 +113,48 @@ def session_depth_histogram(hits: DataFrame) -> DataFrame:
     return depth.groupBy("app_id", "depth").agg(F.count(F.lit(1)).alias("sessions"))
 
 
+def visits(parsed: DataFrame) -> DataFrame:
+    """One row for each session (idvisit) of parsed log lines, with its entry, exit and totals.
+
+    Hits equal in all logged fields count once; the copy with the first
+    source_file, then line_no, stays. A session's hits are ordered by idtscr,
+    source_file and line_no: the first gives id, app_id, url_ref, ref_type,
+    device_type and entry_path, the last exit_path. pages counts distinct
+    (app_id, path). Everything is an aggregate that Spark combines before the
+    shuffle, so a session of any size is one row of each task.
+    """
+    fields = [c for c in parsed.columns if c not in ("source_file", "line_no")]
+    line = F.min(F.struct("source_file", "line_no")).alias("line")
+    hits = parsed.groupBy(*fields).agg(line)
+    place = [F.col("idtscr"), F.col("line.source_file").alias("source_file"), F.col("line.line_no").alias("line_no")]
+    at_entry = ["id", "app_id", "path", "url_ref", "ref_type", "device_type"]
+    return (
+        hits.groupBy("idvisit")
+        .agg(
+            F.min(F.struct(*place, *at_entry)).alias("entry"),
+            F.max(F.struct(*place, "path")).alias("exit"),
+            F.count(F.lit(1)).alias("hits"),
+            F.count_distinct("app_id", "path").alias("pages"),
+            F.sum("duration").cast("bigint").alias("logged_seconds"),
+        )
+        .select(
+            "idvisit",
+            "entry.id",
+            "entry.app_id",
+            F.col("entry.idtscr").alias("session_start"),
+            F.col("exit.idtscr").alias("session_end"),
+            "hits",
+            "pages",
+            F.col("entry.path").alias("entry_path"),
+            F.col("exit.path").alias("exit_path"),
+            "entry.url_ref",
+            "entry.ref_type",
+            "entry.device_type",
+            "logged_seconds",
+        )
+    )
+
+
 SESSION_BOUNDS_SQL = """
 select idvisit, min(idtscr) as mintime, max(idtscr) as maxtime
 from hits group by idvisit

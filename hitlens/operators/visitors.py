@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlens.functions.keys import join_on_keys
-from hitlens.functions.time import week_monday
+from hitlens.functions.time import SECONDS_PER_DAY, utc_day, week_monday
 
 
 def visitor_flags(hits: DataFrame, scope: list[str] | None = None) -> DataFrame:
@@ -82,6 +82,39 @@ def visitor_retention_cohorts(hits: DataFrame) -> DataFrame:
     )
 
 
+ACTIVE_DAYS = (1, 7, 28)
+
+
+def rolling_active_visitors(hits: DataFrame) -> DataFrame:
+    """(app_id, day, active_1d, active_7d, active_28d): distinct visitors of the days up to and including each UTC day.
+
+    A site has a row for every day on which one of the last 28 days had a hit,
+    up to the latest day in ``hits`` of any site. Repeated rows change nothing.
+
+    A visitor seen on a day counts from then on until the window has passed or
+    the visitor comes again. Adding up these starts and ends gives all windows
+    from one row for each visitor and day.
+    """
+    seen = hits.select("app_id", "id", F.floor(F.col("idtscr") / SECONDS_PER_DAY).cast("int").alias("at")).distinct()
+    again = F.lead("at").over(Window.partitionBy("app_id", "id").orderBy("at"))
+
+    def change(at: Column, by: int, *windows: int) -> Column:
+        """One visitor more or less from a day on, in some of the windows."""
+        return F.struct(at.alias("at"), *(F.lit(by if n in windows else 0).alias(f"active_{n}d") for n in ACTIVE_DAYS))
+
+    ends = [change(F.least(F.col("at") + n, F.col("again")), -1, n) for n in ACTIVE_DAYS]
+    changes = seen.withColumn("again", again).select("app_id", F.inline(F.array(change(F.col("at"), 1, *ACTIVE_DAYS), *ends)))
+    names = [f"active_{n}d" for n in ACTIVE_DAYS]
+    by_day = changes.groupBy("app_id", "at").agg(*(F.sum(c).alias(c) for c in names))
+    site = Window.partitionBy("app_id").orderBy("at")
+    counted = by_day.select("app_id", "at", F.lead("at").over(site).alias("until"), *(F.sum(c).over(site).alias(c) for c in names))
+    # The figures hold until the next change; after the last one nobody is active.
+    days = counted.where(f"active_{max(ACTIVE_DAYS)}d > 0").withColumn("at", F.explode(F.sequence("at", F.col("until") - 1)))
+    latest = hits.select(F.floor(F.max("idtscr") / SECONDS_PER_DAY)).scalar()
+    day = utc_day(F.col("at").cast("long") * SECONDS_PER_DAY)
+    return days.where(F.col("at") <= latest).select("app_id", day.alias("day"), *names)
+
+
 RETURNING_VISITORS_SQL = """
 select app_id, id from hits group by app_id, id having min(new_visitor) = 0
 """
@@ -120,3 +153,12 @@ select a.app_id, strftime(cw.cohort, '%Y-%m-%d') as cohort_week,
 from a join cw on a.app_id is not distinct from cw.app_id and a.id is not distinct from cw.id
 group by 1, 2, 3
 """
+
+ROLLING_ACTIVE_VISITORS_SQL = """
+with v as (select distinct app_id, id, idtscr // 86400 as d from hits),
+c as (select distinct app_id, d + i as d from v, range(28) r(i) where d + i <= (select max(d) from v))
+select c.app_id, strftime(date '1970-01-01' + cast(c.d as integer), '%Y-%m-%d') as day,
+  count(distinct id) filter (where v.d = c.d) as active_1d,
+  count(distinct id) filter (where v.d > c.d - 7) as active_7d, count(distinct id) as active_28d
+from c join v on v.app_id = c.app_id and v.d between c.d - 27 and c.d group by c.app_id, c.d
+"""

@@ -18,6 +18,7 @@ from hitlens.functions.time import utc_day
 from hitlens.operators.apps import app_overview_metrics
 from hitlens.operators.breakdowns import BREAKDOWNS
 from hitlens.operators.pages import page_overview_metrics
+from hitlens.operators.sessions import visits
 from hitlens.plans.reports import (
     REPORT_INPUT_COLUMNS,
     compute_reports,
@@ -113,6 +114,19 @@ def log_to_reports(
     return read_run(spark, report_root, run_ts)
 
 
+def log_to_sessions(
+    spark: SparkSession, log: str | list[str] | DataFrame, target: str, on_error: str = "quarantine"
+) -> DataFrame:
+    """Parse a hit log and write its sessions as a table at ``target``; returns the table.
+
+    Rejected lines go to the quarantine table beside it. Reading a file twice, or in another order, changes nothing.
+    """
+    hits, _, _ = ingest_log(spark, log, f"{target.rstrip('/')}/ingest", on_error)
+    sessions = visits(hits)
+    sessions.write.parquet(f"{target.rstrip('/')}/sessions")
+    return spark.read.schema(sessions.schema).parquet(f"{target.rstrip('/')}/sessions")
+
+
 def file_day(source_file: str = "source_file"):
     """The YYYY-MM-DD part of a collector file name (its arrival day)."""
     return F.regexp_extract(F.col(source_file), r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)

@@ -283,3 +283,15 @@ select concat_ws(' ', coalesce(cast(id as varchar), 'null'), coalesce(cast(app_i
   coalesce(cast(path_duration as varchar), 'null')) as value
 from hits
 """
+
+LOG_TO_SESSIONS_SQL = _DUCK_TOKENS + """
+, h as (select tok, min((source_file, line_no)) as line from c where reason is null group by tok),
+o as (select tok[11] as idvisit, tok, (cast(tok[10] as bigint), line) as place from h)
+select idvisit, arg_min(tok[1], place) as id, arg_min(tok[2], place) as app_id,
+  min(cast(tok[10] as bigint)) as session_start, max(cast(tok[10] as bigint)) as session_end,
+  count(*) as hits, count(distinct (tok[2], tok[4])) as pages, arg_min(tok[4], place) as entry_path,
+  arg_max(tok[4], place) as exit_path, arg_min(tok[6], place) as url_ref,
+  cast(arg_min(tok[5], place) as integer) as ref_type, arg_min(tok[21], place) as device_type,
+  cast(sum(cast(tok[22] as bigint)) as bigint) as logged_seconds
+from o group by idvisit
+"""

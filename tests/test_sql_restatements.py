@@ -12,7 +12,10 @@ import pytest
 from table_helpers import assert_same_rows, data_root, duck
 
 from hitlens import jobs
-from hitlens.operators import apps, breakdowns, gaps, pages, quality, referrers, sessions, sites, traffic, visitors
+from hitlens.operators import (
+    apps, breakdowns, concurrency, funnel, gaps, pages, quality, referrers, related, sessions, sites, traffic, visitors,
+)
+from hitlens.plans import corrections
 from hitlens.sources import hitlog
 
 R = jobs.RUN_TS
@@ -69,6 +72,14 @@ CASES = {
     "parse_hit_log": (jobs.parse_hit_log, hitlog.PARSE_HIT_LOG_SQL),
     "hit_log_rejects": (jobs.hit_log_rejects, hitlog.HIT_LOG_REJECTS_SQL),
     "log_validation_summary": (jobs.log_validation_summary, hitlog.LOG_VALIDATION_SUMMARY_SQL),
+    "related_pages": (jobs.related_pages, related.RELATED_PAGES_SQL),
+    "peak_concurrent_sessions": (jobs.peak_concurrent_sessions, concurrency.PEAK_CONCURRENT_SESSIONS_SQL),
+    "rolling_active_visitors": (jobs.rolling_active_visitors, visitors.ROLLING_ACTIVE_VISITORS_SQL),
+    "section_funnel": (jobs.section_funnel, funnel.SECTION_FUNNEL_SQL),
+    "spelling_variants": (jobs.spelling_variants, quality.SPELLING_VARIANTS_SQL),
+    "missing_log_hours": (jobs.missing_log_hours, quality.MISSING_LOG_HOURS_SQL),
+    "log_to_sessions": (jobs.log_to_sessions, hitlog.LOG_TO_SESSIONS_SQL),
+    "restate_daily_reports": (jobs.restate_daily_reports, corrections.RESTATE_DAILY_REPORTS_SQL),
     "export_hit_log": (jobs.export_hit_log, hitlog.EXPORT_HIT_LOG_SQL),
 }
 
