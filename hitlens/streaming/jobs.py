@@ -19,10 +19,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from hitlens.functions.keys import join_on_keys
 from hitlens.functions.time import epoch_seconds, hour_start, utc_day
+from hitlens.operators.gaps import assign_gap_sessions
 from hitlens.schema import LOG_LINE_SCHEMA, STORED_HIT_SCHEMA
+from hitlens.session import stored
 from hitlens.sources.hitlog import parsed_with_outcome, read_parsed_hits, read_quarantine
-from hitlens.streaming.keyed import add_to_keys, path_exists, read_keyed, replace_keys
+from hitlens.streaming.keyed import add_to_keys, has_batches, path_exists, read_keyed, replace_keys
 
 
 def _read(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
@@ -144,18 +147,18 @@ def start_hourly_traffic(
         # the batch's newest arrival; the clock keeps the newest so far.
         batch_clock = df.agg(F.max("last_arrival").alias("clock")).withColumn("k", F.lit(0))
         clock_path = f"{out_dir}/clock"
-        if path_exists(spark_, clock_path):
-            old = read_keyed(spark_, clock_path).withColumnRenamed("clock", "old")
+        if has_batches(spark_, clock_path, batch_id):
+            old = read_keyed(spark_, clock_path, batch_id).withColumnRenamed("clock", "old")
             batch_clock = batch_clock.join(old, "k", "left").select(
                 "k", F.greatest("clock", "old").alias("clock")
             )
-        replace_keys(batch_clock, batch_id, clock_path, ["k"], buckets=1)
+        replace_keys(batch_clock, batch_id, clock_path, ["k"])
         now = read_keyed(spark_, clock_path).select(epoch_seconds("clock").alias("t"))
         hours = read_keyed(spark_, f"{out_dir}/hours")
         closed = hours.join(now, hours["hour_start"] + 3600 + allowed_lateness <= now["t"], "inner")
         closed = closed.select("app_id", "hour_start", "pageviews")
-        if path_exists(spark_, f"{out_dir}/closed"):
-            emitted = read_keyed(spark_, f"{out_dir}/closed")
+        if has_batches(spark_, f"{out_dir}/closed", batch_id):
+            emitted = read_keyed(spark_, f"{out_dir}/closed", batch_id)
             same_hour = [closed[c].eqNullSafe(emitted[c]) for c in ("app_id", "hour_start")]
             closed = closed.join(emitted, same_hour, "left_anti")
         replace_keys(closed, batch_id, f"{out_dir}/closed", ["app_id", "hour_start"])
@@ -226,8 +229,12 @@ def read_dedup_hits(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gap sessions
 
 
+OPEN_HITS = "app_id string, id string, idtscr long, path string, idvisit string, first long, hits long"
+PROGRESS = "closed_until long, carried long, _batch long"
+
+
 def is_clock_tick():
-    """Marker rows that only advance event time: no visitor, session or page."""
+    """Marker rows that only say how far the arrival time has got: no visitor, session or page."""
     return F.col("id").isNull() & F.col("idvisit").isNull() & F.col("path").isNull()
 
 
@@ -240,41 +247,76 @@ def start_gap_sessions(
     max_delay: int = 86400,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Emit gap-based sessions once closed; hits arriving more than max_delay late are ignored.
-
-    Session windows of gap + 1 seconds over whole-second hit times join two
-    hits exactly when they are at most `gap` apart. The watermark trails
-    the newest hit time by max_delay (plus a minute), so no hit within the
-    delay limit is ever behind it, and each session is appended once, never
-    revised. Clock-tick rows (see is_clock_tick) advance event time at the
-    end of input so the last sessions close.
+    """Emit gap-based sessions once closed; hits arriving more than max_delay seconds late are ignored.
+
+    Hits arrive in the order of received_at. Once the newest arrival is
+    max_delay past a hit time, no more hits of that time can count, and all
+    sessions that ended more than `gap` before it are emitted, each once. Only
+    arrival times move this clock, so a hit dated far ahead holds up nobody but
+    its own session. Clock-tick rows (see is_clock_tick) move it at the end of
+    input, so that the last sessions close.
+
+    Hits wait in a table by hour of hit time and are read once, when their hour
+    is complete. Of sessions that are still open then, only distinct pages and
+    session IDs are carried on. A replayed batch writes its own folders again.
     """
     hits = _read(spark, source, STORED_HIT_SCHEMA, max_files)
-    timed = hits.withColumn("ts", F.timestamp_seconds("idtscr")).withWatermark("ts", f"{max_delay + 60} seconds")
-    # One predicate over the event-time column on purpose: filters that do
-    # not refer to it are pushed below the watermark, and ticks (which have
-    # no arrival time) would never reach it.
-    on_time = epoch_seconds("received_at") - F.col("idtscr") <= max_delay
-    keep = F.when(F.col("ts").isNotNull(), ~is_clock_tick() & F.coalesce(on_time, F.lit(False))).otherwise(False)
-    kept = timed.filter(keep)
-    sessions = kept.groupBy("app_id", "id", F.session_window("ts", f"{gap + 1} seconds").alias("w")).agg(
-        F.min("idtscr").alias("session_start"),
-        F.max("idtscr").alias("session_end"),
-        F.count(F.lit(1)).alias("hits"),
-        F.size(F.collect_set("path")).cast("bigint").alias("pages"),
-        F.size(F.collect_set("idvisit")).cast("bigint").alias("logged_sessions"),
-    )
-    return (
-        sessions.drop("w")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .start(out_dir)
-    )
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        _store_waiting_hits(df, batch_id, f"{out_dir}/waiting", max_delay)
+        clock = df.agg(F.floor(F.max(epoch_seconds("received_at")))).first()[0]
+        _close_sessions(df.sparkSession, batch_id, out_dir, gap, None if clock is None else clock - max_delay - 1)
+
+    return hits.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink).start()
+
+
+def _store_waiting_hits(hits: DataFrame, batch_id: int, path: str, max_delay: int) -> None:
+    on_time = F.coalesce(epoch_seconds("received_at") - F.col("idtscr") <= max_delay, F.lit(False))
+    rows = hits.where(~is_clock_tick() & on_time).select("app_id", "id", "idtscr", "path", "idvisit")
+    rows = rows.withColumns({"first": F.col("idtscr"), "hits": F.lit(1).cast("long")})
+    placed = rows.withColumns({"_hour": hour_start("idtscr"), "_batch": F.lit(batch_id).cast("long")})
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("_hour", "_batch").parquet(path)
+
+
+def _close_sessions(spark: SparkSession, batch_id: int, out_dir: str, gap: int, complete: int | None) -> None:
+    """Emit the sessions that no hit after ``complete``, the last second whose hits are all there, can join."""
+    done, carried = None, None
+    if path_exists(spark, f"{out_dir}/progress"):
+        progress = spark.read.schema(PROGRESS).parquet(f"{out_dir}/progress").where(F.col("_batch") < batch_id)
+        done, carried, _ = progress.orderBy(F.desc("_batch")).first() or (None, None, None)
+    if complete is not None and (done is None or complete > done):
+        waiting = spark.read.schema(f"{OPEN_HITS}, _hour long, _batch long").parquet(f"{out_dir}/waiting")
+        due = waiting.where((F.col("idtscr") <= complete) & (F.col("_hour") <= complete) & (F.col("_batch") <= batch_id))
+        if done is not None:
+            due = due.where((F.col("idtscr") > done) & (F.col("_hour") > done - 3600))
+        due = due.drop("_hour", "_batch")
+        if carried is not None:
+            due = due.unionByName(spark.read.schema(OPEN_HITS).parquet(f"{out_dir}/carried/_batch={carried}"))
+        keys = ["app_id", "id", "session_start"]
+        rows = stored(assign_gap_sessions(due, gap), "gap_sessions")
+        sessions = rows.groupBy(*keys).agg(
+            F.min("first").alias("first"),
+            F.max("idtscr").alias("session_end"),
+            F.sum("hits").alias("hits"),
+            F.count_distinct("path").alias("pages"),
+            F.count_distinct("idvisit").alias("logged_sessions"),
+        )
+        is_open = F.col("session_end") + gap > complete
+        closed = sessions.where(~is_open).withColumn("session_start", F.col("first")).drop("first")
+        closed.write.mode("overwrite").parquet(f"{out_dir}/sessions/_batch={batch_id}")
+        # One row for each page and session ID of an open session, dated at the session's latest hit.
+        open_now = sessions.where(is_open).select(*keys, "session_end", F.col("first").alias("begun"))
+        left = join_on_keys(rows, open_now, keys).groupBy("app_id", "id", "path", "idvisit", "session_end", "begun")
+        left = left.agg(F.sum("hits").alias("hits")).withColumnsRenamed({"session_end": "idtscr", "begun": "first"})
+        left.write.mode("overwrite").parquet(f"{out_dir}/carried/_batch={batch_id}")
+        done, carried = complete, batch_id
+    entry = spark.createDataFrame([(done, carried)], "closed_until long, carried long")
+    entry.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/progress/_batch={batch_id}")
 
 
 def read_gap_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).select(
+    return spark.read.parquet(f"{out_dir}/sessions").select(
         "app_id", "id", "session_start", "session_end", "hits", "pages", "logged_sessions"
     )
 

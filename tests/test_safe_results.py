@@ -11,9 +11,11 @@ from hitlens.plans.job import merge_daily_page_overview, read_daily_page_overvie
 from hitlens.plans.reports import compute_reports
 from hitlens.operators.components import connected_components
 from hitlens.operators.graph import site_audience_components
+from hitlens.schema import STORED_HIT_SCHEMA
 from hitlens.sources.report_store import read_run, replace_run
 from hitlens.sources.report_text import export_report_text, import_report_text
 from hitlens.streaming import jobs as streams
+from hitlens.streaming import keyed
 from hitlens.streaming.keyed import add_to_keys, read_keyed, replace_keys
 from hitlens.tables import read_hits
 
@@ -24,35 +26,37 @@ def table(spark, v: int):
     return spark.createDataFrame([(f"k{i}", v) for i in range(12)], ROWS)
 
 
-def half_commit(spark, before: str, target: str, scratch: str) -> str:
-    """A table in which one bucket holds the later state and all others the earlier one."""
-    old, new = spark.read.parquet(before), spark.read.parquet(target)
-    done = new.select("_bucket").first()[0]
-    mixed = f"{scratch}/mixed"
-    old.filter(F.col("_bucket") != done).unionByName(new.filter(F.col("_bucket") == done)).write.partitionBy(
-        "_bucket"
-    ).parquet(mixed)
-    return mixed
+def apply(df, batch_id: int, target: str, add: bool) -> None:
+    if add:
+        add_to_keys(df, batch_id, target, ["k"], ["v"])
+    else:
+        replace_keys(df, batch_id, target, ["k"])
 
 
 @pytest.mark.parametrize("add", [False, True])
 def test_a_replay_completes_a_commit_that_stopped_part_way(spark, scratch, add):
-    def apply(v: int, batch_id: int, target: str) -> None:
-        if add:
-            add_to_keys(table(spark, v), batch_id, target, ["k"], ["v"])
-        else:
-            replace_keys(table(spark, v), batch_id, target, ["k"])
-
-    before, target = f"{scratch}/before", f"{scratch}/target"
-    for path in (before, target):
-        apply(1, 0, path)
-    apply(5, 1, target)
-    mixed = half_commit(spark, before, target, scratch)
+    def rows() -> set:
+        return {tuple(r) for r in read_keyed(spark, scratch).select("k", "v").collect()}
+
+    apply(table(spark, 1), 0, scratch, add)
+    # A batch whose files are all or partly there, but which never reached the ledger.
+    table(spark, 5).limit(7).write.parquet(f"{scratch}/changes/_batch=1")
+    assert rows() == {(f"k{i}", 1) for i in range(12)}
     for _ in range(2):  # the second replay changes nothing
-        apply(5, 1, mixed)
-        assert {tuple(r) for r in read_keyed(spark, mixed).select("k", "v").collect()} == {
-            (f"k{i}", 6 if add else 5) for i in range(12)
-        }
+        apply(table(spark, 5), 1, scratch, add)
+        assert rows() == {(f"k{i}", 6 if add else 5) for i in range(12)}
+
+
+@pytest.mark.parametrize("add", [False, True])
+def test_keyed_tables_stay_right_when_merged(spark, scratch, monkeypatch, add):
+    monkeypatch.setattr(keyed, "MERGE_EVERY", 3)
+    want: dict = {None: 0}
+    for batch in range(8):
+        keys = [None, f"k{batch % 4}", "all"]
+        apply(spark.createDataFrame([(k, batch) for k in keys], ROWS), batch, scratch, add)
+        want |= {k: (want.get(k, 0) if add else 0) + batch for k in keys}
+        assert dict(map(tuple, read_keyed(spark, scratch).collect())) == want
+    assert dict(map(tuple, read_keyed(spark, scratch, before=1).collect())) == {None: 0, "k0": 0, "all": 0}
 
 
 def test_an_empty_first_batch_leaves_the_table_usable(spark, scratch):
@@ -146,6 +150,23 @@ def test_a_closed_hour_is_emitted_once(spark, small_dir, scratch):
     closed, seen = f"{scratch}/out/closed", {}
     for part in parts:
         land_and_run(spark, [part], lambda src, ck: streams.start_hourly_traffic(spark, src, f"{scratch}/out", ck), scratch)
-        now = {(r["app_id"], r["hour_start"]): (r["pageviews"], r["_batch"]) for r in spark.read.parquet(closed).collect()}
+        now = {(r["app_id"], r["hour_start"]): (r["pageviews"], r["_batch"]) for r in spark.read.parquet(f"{closed}/changes").collect()}
         assert seen.items() <= now.items() and len(now) > len(seen)
         seen = now
+
+
+def test_a_hit_dated_far_ahead_closes_no_other_session(spark, scratch):
+    # Made-up hits: one visitor's clock runs ten days ahead.
+    start, day = 1_772_323_200, 86_400
+    hits = [("ahead", start + 10 * day, start), ("v", start + 60, start + 60), ("v", start + 900, start + 80_000)]
+    hits += [("v", start + 2 * day, start + 2 * day), ("w", start, start + 2 * day + 1), (None, start + 40 * day, start + 40 * day)]
+
+    def batch(id_: str | None, t: int, arrival: int):
+        values = {"id": id_, "app_id": "a", "path": id_ and f"/{t}", "idvisit": id_, "idtscr": t}
+        row = [values.get(c) for c in STORED_HIT_SCHEMA.names]
+        return spark.createDataFrame([row], STORED_HIT_SCHEMA).withColumn("received_at", F.timestamp_seconds(F.lit(arrival)))
+
+    parts = [batch(*h) for h in hits]
+    land_and_run(spark, parts, lambda src, ck: streams.start_gap_sessions(spark, src, f"{scratch}/out", ck), scratch)
+    got = {(r.id, r.session_start - start, r.session_end - start, r.hits, r.pages) for r in streams.read_gap_sessions(spark, f"{scratch}/out").collect()}
+    assert got == {("ahead", 10 * day, 10 * day, 1, 1), ("v", 60, 900, 2, 2), ("v", 2 * day, 2 * day, 1, 1)}
