@@ -63,20 +63,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/hitlens/{job}/{uuid.uuid4().hex}"
 
 
-def spread_small_scan(df):
-    """Spread rows round-robin over all cores when a scan yields fewer partitions than cores.
-
-    Large inputs scan as many partitions and pass through untouched (no
-    shuffle); a small table stored as one row group would otherwise run
-    every later map stage as a single task. Round-robin, not by key, so a
-    hot key cannot concentrate rows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a table to a fresh shared folder and read it back.
 

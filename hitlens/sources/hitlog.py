@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlens.functions.tokens import is_int32_text, is_int64_text
-from hitlens.session import spread_small_scan
 from hitlens.schema import HIT_COLUMNS, HIT_FIELDS, PARSED_HIT_SCHEMA
 
 # Leftmost run of 23 tokens of non-whitespace characters joined by single spaces.
@@ -141,7 +140,7 @@ def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") ->
     line and its reason); a partitioned write splits them without reading
     or parsing the log twice.
     """
-    parsed_with_outcome(spread_small_scan(lines)).write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    parsed_with_outcome(lines).write.mode(mode).partitionBy("outcome").parquet(out_dir)
 
 
 def parsed_with_outcome(lines: DataFrame) -> DataFrame:
@@ -197,7 +196,7 @@ def log_validation_summary(lines: DataFrame) -> DataFrame:
     repeated_rows is rows minus distinct (source_file, line_no, value) rows:
     a per-line pre-aggregate counts copies, so no file is collected whole.
     """
-    c = classify(spread_small_scan(lines))
+    c = classify(lines)
     per_line = c.groupBy("source_file", "line_no", "value").agg(
         F.count(F.lit(1)).alias("n"), F.first("reason").alias("reason")
     )

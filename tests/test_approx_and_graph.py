@@ -222,6 +222,18 @@ def test_forecast_of_open_days_young_and_silent_sites(spark):
     assert (fc[fc.app_id == "silent"].pageviews_forecast < 12).all()
 
 
+def test_a_hit_dated_far_ahead_changes_no_forecast(spark):
+    # Made-up traffic for the test; one clock runs 101 days ahead.
+    start = 1772323200
+    rows = [("s", f"v{k}", f"v{k}-{d}", start + d * 86400 + k * 3600) for d in range(14) for k in range(24)]
+    df = spark.createDataFrame(rows, "app_id string, id string, idvisit string, idtscr bigint").selectExpr(
+        "*", "timestamp_seconds(idtscr + 30) as received_at"
+    )
+    ahead = df.limit(1).selectExpr("'t' as app_id", "id", "idvisit", "idtscr + 101 * 86400 as idtscr", "received_at")
+    want, got = (models.daily_traffic_forecast(x).where("app_id = 's'").toPandas() for x in (df, df.union(ahead)))
+    assert len(want) == 7 and want.equals(got)
+
+
 def test_visitor_segments_cover_all_visitors(hits):
     seg = models.visitor_segments(hits).toPandas()
     n = hits.select("app_id", "id").distinct().count()
