@@ -25,15 +25,19 @@ MAX_PUNCTUATION_SHARE = 0.15
 SPARE_MARKS = 2
 """So many symbols or repeated marks never fail a line with a letter or digit, however short it is: "$5", "Q&A"."""
 
-NAVIGATION = r"(?:\S+\s*[|»›·•>]\s*){3}"
-"""Three items in a row that separators divide: a menu, bread crumbs or a table row."""
+NAVIGATION = r"^[\s|»›·•>]*+(?:[^\s|»›·•>]++(?:\s++[^\s|»›·•>]++){0,2}+\s*+[|»›·•>][\s|»›·•>]*+){3}"
+"""A line that begins with three items of up to three words, each with a separator behind it: a menu, bread crumbs, a table row.
+
+Nothing in the pattern backtracks, so a line takes time in proportion to its length.
+"""
 
 BOILERPLATE = (
-    r"(?i)^\s*(?:all rights reserved|copyright\b|©|(?:we|this (?:web)?site) uses? cookies|accept (?:all )?cookies"
-    r"|terms (?:of (?:use|service)|and conditions)|privacy policy|click here|read more|sign (?:in|up)|log in"
-    r"|subscribe (?:to|now)|share (?:this|on)|skip to (?:main )?content|powered by)"
+    r"(?i)^\s*+(?:all rights reserved|(?:copyright|©)[\s©(c)]*+\d{4}[^.]{0,60}(?:\.\s*all rights reserved)?"
+    r"|(?:we|this (?:web)?site) uses? cookies(?:(?=[^.]{0,100}\b(?:experience|(?:web)?site|traffic|browser|browsing|consent)\b)[^.]{0,100})?"
+    r"|accept (?:all )?cookies|terms (?:of (?:use|service)|and conditions)|privacy policy|click here|read more"
+    r"|sign (?:in|up)|log in|subscribe now|share (?:this|on \w{1,20})|skip to (?:main )?content|powered by \w{1,20})"
 )
-"""Beginnings of lines that belong to a page's frame, not to its text."""
+"""Phrases of a page's frame; a line fails if one makes up more than half of it."""
 
 MAX_LOST_SHARE = 0.5
 
@@ -93,7 +97,8 @@ def line_fails(line: Column) -> Column:
     allowed = F.char_length(line) * MAX_PUNCTUATION_SHARE
     # The plain count is quick and never smaller, so that few lines need the other.
     share = (F.regexp_count(line, F.lit(r"[\p{P}\p{S}]")) > allowed) & (marks > spare) & (marks > allowed)
-    return share | line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)
+    frame = 2 * F.char_length(F.regexp_extract(line, BOILERPLATE, 0)) > F.char_length(line)
+    return share | line.rlike(NAVIGATION) | frame
 
 
 def with_quality(docs: DataFrame) -> DataFrame:
