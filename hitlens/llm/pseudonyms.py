@@ -19,18 +19,33 @@ IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 SOCIAL_SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 ISO_DATE = r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])"
 DOTTED_DATE = r"(?<![\w.])\d\d\.\d\d\.\d{4}(?!\w)"
-SLASHED_DATE = r"(?<![\w/])\d\d/\d\d/\d{4}(?![\w/])"
+SLASHED_DATE = r"(?<![\w/])\d\d?/\d\d?/\d{4}(?![\w/])"
 PHONE = r"(?<![\w+])(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)"
+OTHER_PHONE = r"(?<![\w+])\+[2-9](?:[ ./()-]{0,2}\d){7,13}(?!\w)"
 CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)"
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
-CREDENTIAL = r"(?<!\w)(?i:password|passwd|token|secret|api_key)\s*[=:]\s*\"?[A-Za-z0-9+/_-]{8,}"
+IBAN = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+IPV6 = (
+    r"(?<![\w:.])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|[0-9A-Fa-f]{3,4}(?::[0-9A-Fa-f]{1,4}){0,6}::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,5})?)(?![\w:])"
+)
+CREDENTIAL = (
+    r"(?i:password|passwd|pwd|token|secret|(?:api|access|private|secret)[_-]?key)(?:[_-](?:key|id|value))?"
+    r"[\"']?\s{0,9}(?:[=:]\s{0,9}[\"'`]|=\s{0,9}|:\s{0,9}(?=\S{0,80}(?:\d|[a-z][A-Z]|[!@#$%^&*+/=~_]\w)))[A-Za-z0-9+/_.~!@#$%^&*=-]{7,}[A-Za-z0-9+/_~!@#$%^&*=-]"
+)
+"""A name that may end a longer one, such as DB_PASSWORD, and its value with or without quotation marks.
+
+Behind a bare colon, an ordinary word is no secret.
+"""
+
 PATTERN = "|".join(
-    [IPV4, SOCIAL_SECURITY, ISO_DATE, DOTTED_DATE, SLASHED_DATE, PHONE, CARD, EMAIL, ACCESS_KEY, CREDENTIAL]
+    [CREDENTIAL, IPV4, IPV6, SOCIAL_SECURITY, ISO_DATE, DOTTED_DATE, SLASHED_DATE, PHONE, OTHER_PHONE, IBAN, CARD, EMAIL, ACCESS_KEY]
 )
 
-# 400 Gregorian years from 1800 have 146,097 days, which is 189 * 773: a date is a pair of numbers.
-FIRST_DAY, DAY_PAIR = "1800-01-01", (189, 773)
+# 400 Gregorian years from 1800 have 57,600 days up to the 12th of their month and 88,497 later ones.
+FIRST_DAY, YEARS = "1800-01-01", 400
+EARLY_DAYS, LATE_DAYS = (240, 240), (9, 9833)
 
 
 def _digest(key: str, kind: str, turn: Column, other: Column) -> Column:
@@ -123,11 +138,10 @@ def _card(value: Column, digits: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the new check digit. Invalid numbers stay."""
     count = F.char_length(digits) - 1
     half = F.floor(count / 2).cast("int")
-    tens = lambda n: F.pow(F.lit(10), n).cast("long")
     pair = permute_pair(
         F.substr(digits, F.lit(1), half).cast("long"),
         F.substr(digits, half + 1, count - half).cast("long"),
-        (tens(half), tens(count - half)),
+        (_tens(half), _tens(count - half)),
         key,
         "card",
     )
@@ -185,30 +199,124 @@ def _social_security(value: Column, digits: Column, key: str) -> Column:
     return F.when(valid, _put_digits(value, new)).otherwise(value)
 
 
-def _date(value: Column, form: str, key: str) -> Column:
-    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-    rows, columns = DAY_PAIR
-    pair = permute_pair(F.floor(day / columns), day % columns, DAY_PAIR, key, "date")
-    new = let(pair, lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * columns + p["r"]).cast("int")), form))
-    return F.when(day.between(0, rows * columns - 1), new).otherwise(value)
+def _tens(count: Column) -> Column:
+    return F.pow(F.lit(10), count).cast("long")
+
+
+def _other_phone(value: Column, digits: Column, key: str) -> Column:
+    """Numbers with another country code than 1: the first two digits stay, the others are permuted."""
+    count = F.char_length(digits) - 2
+    half = F.floor(count / 2).cast("int")
+    pair = permute_pair(
+        F.substr(digits, F.lit(3), half).cast("long"),
+        F.substr(digits, half + 3, count - half).cast("long"),
+        (_tens(half), _tens(count - half)),
+        key,
+        "phone abroad",
+    )
+    new = let(pair, lambda p: F.concat(F.left(digits, F.lit(2)), _padded(p["l"], half), _padded(p["r"], count - half)))
+    return _put_digits(value, new)
+
+
+def _remainder_97(text: Column) -> Column:
+    """The remainder by 97 of an account number whose letters count as 10 to 35."""
+    return F.aggregate(
+        F.split(text, ""),
+        F.lit(0),
+        lambda r, c: F.when(c <= "9", r * 10 + c.cast("int")).otherwise(r * 100 + F.ascii(c) - 55) % 97,
+    )
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The account is permuted and gets new check digits; the country stays. Invalid numbers stay."""
+    plain = F.regexp_replace(value, " ", "")
+    country, account = F.left(plain, F.lit(2)), F.substr(plain, F.lit(5))
+    valid = _remainder_97(F.concat(account, F.left(plain, F.lit(4)))) == 1
+    checked = let(
+        permute_letters(account, key, "iban"),
+        lambda new: F.concat(country, _padded(98 - _remainder_97(F.concat(new, country, F.lit("00"))), 2), new),
+    )
+    at = lambda i: F.char_length(F.regexp_replace(F.substr(value, F.lit(1), i + 1), " ", ""))
+    spaced = let(
+        checked,
+        lambda new: F.array_join(
+            F.transform(F.split(value, ""), lambda c, i: F.when(c == " ", c).otherwise(F.substr(new, at(i), F.lit(1)))), ""
+        ),
+    )
+    return F.when(valid, spaced).otherwise(value)
+
+
+def permute_day(day: Column, key: str) -> Column:
+    """A keyed permutation of the dates of 400 years; others are null.
+
+    Days up to the 12th of a month stay such days. So a date written day first
+    never turns into one that reads month first, and no two dates become equal.
+    """
+    start = F.lit(FIRST_DAY).cast("date")
+    month = (F.year(day) - int(FIRST_DAY[:4])) * 12 + F.month(day) - 1
+
+    def early(month: Column) -> Column:
+        index = month * 12 + F.dayofmonth(day) - 1
+        rows, columns = EARLY_DAYS
+        pair = permute_pair(F.floor(index / columns), index % columns, EARLY_DAYS, key, "early day")
+        new = let(pair, lambda p: (p["l"] * columns + p["r"]).cast("int"))
+        return let(new, lambda n: F.date_add(F.add_months(start, F.floor(n / 12).cast("int")), n % 12))
+
+    def late(month: Column) -> Column:
+        index = F.datediff(day, start) - 12 * (month + 1)
+        rows, columns = LATE_DAYS
+        pair = permute_pair(F.floor(index / columns), index % columns, LATE_DAYS, key, "late day")
+        before = lambda m: F.datediff(F.add_months(start, m), start) - 12 * m
+        # A month has 18.44 late days on average, so the month is known to within one.
+        near = lambda n: F.greatest(F.floor(n * (YEARS * 12) / (rows * columns)).cast("int") - 1, F.lit(0))
+        found = lambda n, m: m + F.when(before(m + 2) <= n, 2).when(before(m + 1) <= n, 1).otherwise(0)
+        return let(
+            let(pair, lambda p: (p["l"] * columns + p["r"]).cast("int")),
+            lambda n: let(let(near(n), lambda m: found(n, m)), lambda m: F.date_add(start, n + 12 * (m + 1))),
+        )
+
+    inside = F.year(day).between(int(FIRST_DAY[:4]), int(FIRST_DAY[:4]) + YEARS - 1)
+    return F.when(inside, let(month, lambda m: F.when(F.dayofmonth(day) <= 12, early(m)).otherwise(late(m))))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Slashed dates are read month first if they can be; others are read day first."""
+    read = lambda form: F.try_to_timestamp(value, F.lit(form)).cast("date")
+    month_first = read("M/d/yyyy").isNotNull()
+    day = (
+        F.when(value.contains("-"), read("yyyy-MM-dd"))
+        .when(value.contains("."), read("dd.MM.yyyy"))
+        .otherwise(F.coalesce(read("M/d/yyyy"), read("d/M/yyyy")))
+    )
+    padded = value.rlike("^\\d\\d/\\d\\d/")
+
+    def written(new: Column) -> Column:
+        return (
+            F.when(value.contains("-"), F.date_format(new, "yyyy-MM-dd"))
+            .when(value.contains("."), F.date_format(new, "dd.MM.yyyy"))
+            .when(month_first, F.when(padded, F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "M/d/yyyy")))
+            .otherwise(F.when(padded, F.date_format(new, "dd/MM/yyyy")).otherwise(F.date_format(new, "d/M/yyyy")))
+        )
+
+    return F.coalesce(let(let(day, lambda d: permute_day(d, key)), written), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail their format's checks stay."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    local, secret = F.substring_index(value, "@", 1), F.regexp_extract(value, r"[A-Za-z0-9+/_-]+$", 0)
-    month_first = F.try_to_timestamp(value, F.lit("MM/dd/yyyy")).isNotNull()
-    lead = lambda rest: F.substr(value, F.lit(1), F.char_length(value) - F.char_length(rest))
+    local = F.substring_index(value, "@", 1)
+    lead = F.regexp_extract(value, r"^[^=:]*[=:]\s*[\"'`]?", 0)
+    secret = F.substr(value, F.char_length(lead) + 1)
     return (
-        F.when(value.contains("@"), F.concat(permute_letters(local, key, "email"), F.substr(value, F.char_length(local) + 1)))
+        F.when(value.rlike("^[0-9A-Fa-f]*:[0-9A-Fa-f:]*$"), permute_letters(value, key, "ipv6"))
+        .when(value.rlike(f"^{CREDENTIAL}$"), F.concat(lead, permute_letters(secret, key, "credential")))
+        .when(value.contains("@"), F.concat(permute_letters(local, key, "email"), F.substr(value, F.char_length(local) + 1)))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), permute_letters(F.substr(value, F.lit(5)), key, "access key")))
-        .when(value.rlike("^[A-Za-z]"), F.concat(lead(secret), permute_letters(secret, key, "credential")))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
         .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _ipv4(value, key))
         .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _social_security(value, digits, key))
-        .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, "yyyy-MM-dd", key))
-        .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
-        .when(value.rlike(r"^\d\d/\d\d/\d{4}$") & month_first, _date(value, "MM/dd/yyyy", key))
-        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "dd/MM/yyyy", key))
+        .when(value.rlike(r"^(\d{4}-\d\d-\d\d|\d\d?([./])\d\d?\2\d{4})$"), _date(value, key))
+        .when(value.rlike(r"^\+[2-9]"), _other_phone(value, digits, key))
         .when(F.char_length(digits) >= 13, _card(value, digits, key))
         .otherwise(_phone(value, digits, key))
     )
