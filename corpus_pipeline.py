@@ -16,7 +16,7 @@ from hitlens.llm.near_duplicates import near_duplicates
 from hitlens.llm.packing import pack
 from hitlens.llm.pseudonyms import replace_personal_data
 from hitlens.llm.quality_rules import with_quality
-from hitlens.session import stored
+from hitlens.session import new_run_dir, remove_run_dir, stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -27,8 +27,13 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the given ids; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """``docs`` without the given ids; rows without an id stay.
+
+    The ids are stored first: Spark then knows their size, and few ids go to
+    the texts instead of all texts to the ids.
+    """
+    gone = stored(ids.select("doc_id").distinct(), "removed_ids")
+    return docs.join(gone, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +42,18 @@ def clean_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    return _without(docs, near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Of rows that repeat an id and its text, or a text without an id, one stays.
+    """
+    groups = stored(near_duplicates(docs).select("doc_id", "component_id"), "document_groups")
+    kept = _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
+    same_id = kept["doc_id"].eqNullSafe(repeated["doc_id"])
+    once = kept.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same_id, "left_anti").unionByName(once)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,8 +81,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is stored and read again by the next."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Apply all stages to ``documents``; each one's result is stored and read again by the next.
+
+    A stage's texts are deleted as soon as the next stage is stored, since the
+    earlier ones still hold personal data.
+    """
+    docs, earlier = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "_"))
+        path = new_run_dir(spark, name.replace(" ", "_"))
+        result = stage(spark, docs, tables_dir)
+        result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
+        if earlier:
+            remove_run_dir(spark, earlier)
+        earlier = path
     return docs
