@@ -6,6 +6,8 @@ Windows get SimHash fingerprints; an index over blocks of the fingerprints'
 bits finds all items of that length within a radius, and the exact similarity
 of the weighted word shingles decides. Windows that share too few shingles with
 any item to reach the similarity are passed over first, which loses nothing.
+Items that mostly repeat the same words are compared with all other windows,
+since few changes can alter their fingerprints in many bits.
 """
 
 from __future__ import annotations
@@ -104,7 +106,9 @@ class Benchmark:
         for n, entries in sorted(by_length.items()):
             size = len(entries[0][1])
             prints = np.concatenate([window_fingerprints(s, size) for _, s in entries])
-            self.lengths[n] = (entries, FingerprintIndex(prints))
+            # Shingles of near equal weight can turn any bit of a repetitive text's fingerprint.
+            repetitive = [i for i, (_, s) in enumerate(entries) if 2 * len(np.unique(s)) < len(s)]
+            self.lengths[n] = (entries, FingerprintIndex(prints), repetitive)
             shingles[min(SHINGLE_WORDS, n)] += [s for _, s in entries]
         self.shingles = {k: np.unique(np.concatenate(s)) for k, s in shingles.items()}
         self.filters = {}
@@ -123,7 +127,7 @@ class Benchmark:
             hits = maybe[table[np.searchsorted(table, shingles[maybe]) % len(table)] == shingles[maybe]]
             if len(hits):
                 known[k] = shingles, hits
-        for n, (entries, index) in self.lengths.items() if known else ():
+        for n, (entries, index, repetitive) in self.lengths.items() if known else ():
             if min(SHINGLE_WORDS, n) not in known:
                 continue
             shingles, hits = known[min(SHINGLE_WORDS, n)]
@@ -138,7 +142,7 @@ class Benchmark:
                 continue
             prints = window_fingerprints(shingles[starts[0] : starts[-1] + size], size)[starts - starts[0]]
             for at, fingerprint in zip(starts.tolist(), prints.tolist(), strict=True):
-                for i in index.near(fingerprint):
+                for i in {*index.near(fingerprint), *repetitive}:
                     item_id, item = entries[i]
                     alike = weighted_similarity(shingles[at : at + size], item)
                     if alike >= self.similarity and alike > best.get(item_id, (0,))[0]:

@@ -54,6 +54,18 @@ def test_index_finds_all_items_within_the_radius():
             assert index.near(int(probe)) == np.flatnonzero(np.bitwise_count(prints ^ probe) <= radius).tolist()
 
 
+def test_repetitive_items_are_found_whatever_their_fingerprints(spark):
+    texts = {1: ["yes", "no"] * 30 + ["yes"], 2: ["no", "yes"] * 30 + ["no"], 3: ["one", "two", "three"] * 20}
+    items = {7: texts[1], 8: ["two", "three", "one"] * 20, 9: ["yes", "yes", "no"] * 20}
+    expected = {(d, i) for d, a in texts.items() for i, b in items.items() if plain_similarity(a, b) >= 0.8}
+    docs, benchmark = (
+        spark.createDataFrame([(k, " ".join(w)) for k, w in rows.items()], f"{name} long, text string")
+        for rows, name in ((texts, "doc_id"), (items, "item_id"))
+    )
+    assert expected >= {(2, 7), (3, 8)}
+    assert {(r.doc_id, r.item_id) for r in benchmark_matches(docs, benchmark).collect()} == expected
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "say hello world now"), (None, "hello world"), (3, "say hello world now")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "Hello, world!"), (7, "Hello, world!"), (8, None), (9, " "), (10, "not there")], "item_id long, text string")
