@@ -39,7 +39,7 @@ class WordIds:
 
     LETTERS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")  # no apostrophe: it may start a contraction
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 1_200_000):
         import os
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
