@@ -103,6 +103,8 @@ def notice_licenses(notices: DataFrame, min_similarity: float = MIN_SIMILARITY)
     document frequencies count them all. Equal notices are compared once.
     """
     spark = notices.sparkSession
+    # Numbers stand for the notices, whose text would otherwise go along with each of its terms.
+    notices = stored(notices.withColumn("number", F.monotonically_increasing_id()), "distinct_notices")
     known = spark.createDataFrame(
         [(name, text) for name, texts in TEMPLATES.items() for text in texts], "license string, template string"
     )
@@ -119,11 +121,12 @@ def notice_licenses(notices: DataFrame, min_similarity: float = MIN_SIMILARITY)
         lengths = weights.groupBy(*keys).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
         return weights.join(lengths, keys).select(*keys, "term", (F.col("w") / F.col("length")).alias("w"))
 
-    left = vectors(notices, ["notice"], "notice").withColumnRenamed("w", "v")
+    left = vectors(notices, ["number"], "notice").withColumnRenamed("w", "v")
     right = vectors(known, ["license", "template"], "template")
-    cosine = left.join(right, "term").groupBy("notice", "license", "template").agg(F.sum(F.col("v") * F.col("w")).alias("similarity"))
-    best = cosine.groupBy("notice").agg(F.max(F.struct("similarity", "license")).alias("best"))
-    return best.select("notice", "best.license", "best.similarity").where(F.col("similarity") >= min_similarity)
+    cosine = left.join(right, "term").groupBy("number", "license", "template").agg(F.sum(F.col("v") * F.col("w")).alias("similarity"))
+    best = cosine.groupBy("number").agg(F.max(F.struct("similarity", "license")).alias("best"))
+    near = best.select("number", "best.license", "best.similarity").where(F.col("similarity") >= min_similarity)
+    return near.join(notices, "number").select("notice", "license", "similarity")
 
 
 def folder_of(path: Column) -> Column:
