@@ -7,28 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+FEW_VALUED = (
+    "app_id", "ref_type", "idvc", "res", "java", "fla", "new_visitor", "ct_code", "location", "language",
+    "browser_type", "os_type", "device_type", "duration",
+)
+"""Columns whose values are so few that one scan counts all of them before the shuffle."""
+
+
+def _figures(is_null_text: Column) -> list[Column]:
+    """A column's figures from its values and their numbers of rows."""
+    sums = {
+        "rows": F.sum("n"),
+        "nulls": F.sum(F.when(F.col("value").isNull(), F.col("n"))),
+        "null_text": F.sum(F.when(is_null_text, F.col("n"))),
+        "distinct_values": F.count("value"),
+    }
+    return [F.coalesce(value, F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()]
+
+
 def hit_column_profile(hits: DataFrame) -> DataFrame:
     """Per column: rows, nulls, null_text, distinct_values, repeated_rows.
 
-    Each column is counted by value from a scan of that column alone, and equal
-    values meet before the shuffle. Only the count of repeated rows groups
-    whole rows.
+    Columns with few values are counted in one scan. Each other one is counted
+    from a scan of that column alone, and equal values meet before the shuffle.
+    Only the count of repeated rows groups whole rows.
     """
+    together = [c for c in hits.columns if c in FEW_VALUED]
+    value_of = lambda name, value, n: F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("value"), F.lit(n).alias("n"))
     profile = None
+    if together:
+        values = hits.select(F.inline(F.array(*(value_of(c, F.col(c), 1) for c in together))))
+        # A table without rows has these columns too.
+        named = hits.sparkSession.range(1).select(F.inline(F.array(*(value_of(c, F.lit(None), 0) for c in together))))
+        counted = values.unionByName(named).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+        profile = counted.groupBy("column_name").agg(*_figures(F.col("value") == "null"))
     for field in hits.schema.fields:
-        value = F.col(field.name)
-        is_null_text = value == "null" if isinstance(field.dataType, T.StringType) else F.lit(False)
-        values = hits.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"), F.max(is_null_text).alias("is_null_text"))
-        column = values.agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
-            F.sum(F.when(F.col("is_null_text"), F.col("n"))).alias("null_text"),
-            F.count("value").alias("distinct_values"),
-        ).select(
-            F.lit(field.name).alias("column_name"),
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "nulls", "null_text", "distinct_values")],
-        )
-        profile = column if profile is None else profile.union(column)
+        if field.name not in together:
+            values = hits.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            is_null_text = F.col("value") == "null" if isinstance(field.dataType, T.StringType) else F.lit(False)
+            column = values.agg(*_figures(is_null_text)).select(F.lit(field.name).alias("column_name"), "*")
+            profile = column if profile is None else profile.union(column)
     copies = hits.groupBy(*hits.columns).agg((F.count(F.lit(1)) - 1).alias("copies"))
     repeated = copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint")).scalar()
     return profile.withColumn("repeated_rows", repeated)
