@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from hitlens.functions.keys import join_on_keys
 from hitlens.operators.components import connected_components
-from hitlens.session import shared_dir
+from hitlens.session import new_run_dir, remove_run_dir
 
 DAMPING = 0.85
 
@@ -33,114 +33,99 @@ def page_move_edges(hits: DataFrame) -> DataFrame:
     )
 
 
-def _site_solver(damping: float = DAMPING, tol: float = 1e-13):
-    """A self-contained per-site PageRank function for grouped pandas execution."""
+def _solve_block(damping: float, tol: float = 1e-13):
+    """Ranks of one block of pages, given the rank that reaches them from other blocks.
+
+    A row with a source is a link inside the block; ``share`` is the part of the
+    source's rank that it passes on. A row without one names a page and the rank
+    flowing into it from outside.
+    """
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(pd.unique(pd.concat([pdf["src"], pdf["dst"]], ignore_index=True)))
-        n = len(nodes)
-        src = nodes.get_indexer(pdf["src"])
-        dst = nodes.get_indexer(pdf["dst"])
-        w = pdf["w"].to_numpy(dtype="float64")
-        out_w = np.bincount(src, weights=w, minlength=n)
-        share = w / out_w[src]
-        dangling = out_w == 0
-        r = np.full(n, 1.0 / n)
-        while True:  # damping shrinks every change, so it ends
-            flow = np.bincount(dst, weights=r[src] * share, minlength=n)
-            nxt = (1.0 - damping) / n + damping * (flow + r[dangling].sum() / n)
-            done = np.abs(nxt - r).sum() < tol
-            r = nxt
-            if done:
-                break
-        r /= r.sum()
-        return pd.DataFrame({"app_id": pdf["app_id"].iloc[0], "path": nodes.astype(object), "rank": r})
+        inside = pdf["src"].notna().to_numpy()
+        pages = pd.Index(pd.unique(pd.concat([pdf["dst"], pdf["src"][inside]], ignore_index=True)))
+        n = len(pages)
+        dst, share = pages.get_indexer(pdf["dst"]), pdf["share"].to_numpy()
+        base = 1 + damping * np.bincount(dst[~inside], weights=share[~inside], minlength=n)
+        src, dst, share = pages.get_indexer(pdf["src"][inside]), dst[inside], share[inside]
+        rank, change = base, np.inf
+        while change > tol * rank.sum():  # damping shrinks every change, so it ends
+            following = base + damping * np.bincount(dst, weights=rank[src] * share, minlength=n)
+            rank, change = following, np.abs(following - rank).sum()
+        return pd.DataFrame({"app_id": pdf["app_id"].iloc[0], "path": pages.astype(object), "rank": rank})
 
     return solve
 
 
-def _distributed_rank(edges: DataFrame, damping: float, tol: float = 1e-10, check_every: int = 5) -> DataFrame:
-    """Power iteration as Spark joins, for sites too large for one task.
+def page_rank_by_site(
+    hits: DataFrame, damping: float = DAMPING, block_moves: int = 500_000, tol: float = 1e-10
+) -> DataFrame:
+    """(app_id, path, rank): PageRank of each site's graph of logged moves; ranks sum to 1 per site.
+
+    Each site's pages are dealt to blocks, one for every ``block_moves`` distinct
+    moves. A task solves a block for the rank that flows in from the others, and
+    the flows between blocks are summed by Spark, until no site's total grows by
+    more than ``tol`` of itself. Most sites are one block and done at once.
 
-    Each round reads the previous ranks once: one left join of ranks to
-    the out-links gives both the flow along edges and the rank of nodes
-    without out-links (spread evenly). Ranks are saved with checkpoint()
-    to the cluster's checkpoint folder every round, so plans stay short
-    and a lost executor never replays earlier rounds. Iteration stops when
-    the L1 change of a round falls below tol, however many rounds that takes.
+    Pages without a way out spread their rank evenly, as random jumps do, so they
+    only scale all ranks of a site alike: they are left out and the sum set to 1.
+    Ranks start from no inflow and only grow, so the totals show how far they are.
     """
-    shared_dir(edges.sparkSession)
-    nodes = (
-        edges.select("app_id", F.col("src").alias("path"))
-        .unionByName(edges.select("app_id", F.col("dst").alias("path")))
-        .distinct()
+    spark = hits.sparkSession
+    run = new_run_dir(spark, "page_rank")
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{run}/{name}")
+
+    moves = saved(page_move_edges(hits), "moves")
+    blocks = moves.groupBy("app_id").agg(F.ceil(F.count(F.lit(1)) / block_moves).alias("blocks"))
+    leaving = moves.groupBy("app_id", "src").agg(F.sum("w").alias("leaving"))
+    # Moves have no NULL site or page, so plain joins keep them all.
+    links = saved(
+        moves.join(leaving, ["app_id", "src"])
+        .join(blocks, "app_id")
+        .select(
+            "app_id",
+            F.pmod(F.xxhash64("src"), "blocks").alias("from_block"),
+            F.pmod(F.xxhash64("dst"), "blocks").alias("block"),
+            "src",
+            "dst",
+            (F.col("w") / F.col("leaving")).alias("share"),
+        ),
+        "links",
     )
-    counts = nodes.groupBy("app_id").agg(F.count(F.lit(1)).alias("n"))
-    # Move graphs have no NULL site or path (NULL previous pages are not moves),
-    # so plain equi-joins are exact here.
-    nodes = nodes.join(counts, "app_id").checkpoint()
-    out_w = edges.groupBy("app_id", "src").agg(F.sum("w").alias("out_w"))
-    links = (
-        edges.join(out_w, ["app_id", "src"])
-        .select("app_id", F.col("src").alias("path"), "dst", (F.col("w") / F.col("out_w")).alias("share"))
-        .checkpoint()
+    within = links.where("from_block = block").drop("from_block")
+    between = links.where("from_block != block")
+
+    def solved(rows: DataFrame, name: str) -> DataFrame:
+        ranks = rows.groupBy("app_id", "block").applyInPandas(_solve_block(damping), RANK_SCHEMA)
+        return saved(ranks, name)
+
+    no_page, none = F.lit(None).cast("string").alias("src"), F.lit(0.0).alias("share")
+    ends = between.select("app_id", F.col("from_block").alias("block"), no_page, F.col("src").alias("dst"), none).union(
+        between.select("app_id", "block", no_page, "dst", none)
     )
-    ranks = nodes.select("app_id", "path", "n", (1.0 / F.col("n")).alias("rank")).checkpoint()
-    for i in count():
-        spread = ranks.join(links, ["app_id", "path"], "left")
-        flow = (
-            spread.filter(F.col("dst").isNotNull())
-            .groupBy("app_id", F.col("dst").alias("path"))
-            .agg(F.sum(F.col("rank") * F.col("share")).alias("flow"))
-        )
-        dangling = spread.filter(F.col("dst").isNull()).groupBy("app_id").agg(F.sum("rank").alias("dangling"))
-        nxt = (
-            nodes.join(flow, ["app_id", "path"], "left")
-            .join(dangling, "app_id", "left")
-            .select(
-                "app_id",
-                "path",
-                "n",
-                (
-                    F.lit(1.0 - damping) / F.col("n")
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("flow"), F.lit(0.0)) + F.coalesce(F.col("dangling"), F.lit(0.0)) / F.col("n"))
-                ).alias("rank"),
+    ranks = solved(within.union(ends.distinct()), "ranks-0")
+    totals = ranks.groupBy("app_id").agg(F.sum("rank").alias("total"))
+    if not between.isEmpty():
+        for i in count(1):
+            flows = (
+                between.join(ranks.withColumnRenamed("path", "src"), ["app_id", "src"])
+                .groupBy("app_id", "block", "dst")
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("share"))
+                .select("app_id", "block", no_page, "dst", "share")
             )
-            .checkpoint()
-        )
-        if (i + 1) % check_every == 0:
-            change = (
-                nxt.join(ranks.select("app_id", "path", F.col("rank").alias("old")), ["app_id", "path"])
-                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-                .collect()[0]["d"]
+            ranks = solved(within.union(ends.distinct()).union(flows), f"ranks-{i}")
+            before, totals = totals, ranks.groupBy("app_id").agg(F.sum("rank").alias("total"))
+            growth = totals.join(before.withColumnRenamed("total", "before"), "app_id").agg(
+                F.max(F.col("total") / F.col("before") - 1)
             )
-            ranks = nxt
-            if change is None or change < tol:
+            grown = growth.first()[0]
+            remove_run_dir(spark, f"{run}/ranks-{i - 1}")
+            if grown <= tol:
                 break
-        else:
-            ranks = nxt
-    return ranks.select("app_id", "path", "rank")
-
-
-def page_rank_by_site(
-    hits: DataFrame, damping: float = DAMPING, max_edges_per_task: int = 500_000
-) -> DataFrame:
-    """(app_id, path, rank): PageRank of each site's graph of logged moves; ranks sum to 1 per site.
-
-    Sites whose edge count is within max_edges_per_task are solved exactly
-    in one task each (grouped pandas, vectorized). Larger sites, whose
-    edges would not fit one task, use distributed power iteration.
-    """
-    edges = page_move_edges(hits)
-    sizes = edges.groupBy("app_id").agg(F.count(F.lit(1)).alias("_m"))
-    sized = join_on_keys(edges, sizes, ["app_id"])
-    small = sized.filter(F.col("_m") <= max_edges_per_task).drop("_m")
-    large = sized.filter(F.col("_m") > max_edges_per_task).drop("_m")
-    ranked = small.groupBy("app_id").applyInPandas(_site_solver(damping), RANK_SCHEMA)
-    if large.limit(1).count():
-        ranked = ranked.unionByName(_distributed_rank(large, damping))
-    return ranked
+    return ranks.join(totals, "app_id").select("app_id", "path", (F.col("rank") / F.col("total")).alias("rank"))
 
 
 def site_audience_components(hits: DataFrame) -> DataFrame:

@@ -96,13 +96,17 @@ def test_page_rank_matches_dense_solve(spark, hits, hits_pd):
             assert abs(mine[p] - v) < 1e-9
 
 
-def test_distributed_page_rank_agrees(spark, hits):
-    edges = graph.page_move_edges(hits).filter(F.col("app_id") == "111")
-    small = edges.groupBy("app_id").applyInPandas(graph._site_solver(), graph.RANK_SCHEMA).toPandas()
-    big = graph._distributed_rank(edges, graph.DAMPING, tol=1e-3).toPandas()
-    m = small.merge(big, on=["app_id", "path"])
-    # After a change of d, the L1 error left is at most d * 0.85 / 0.15.
-    assert len(m) == len(small) and (m.rank_x - m.rank_y).abs().sum() < 0.006
+def test_sites_cut_into_blocks_have_the_same_ranks(spark):
+    rng = np.random.default_rng(3)
+    pairs = rng.integers(0, 14, (60, 2))  # most moves lead to a page without a way out, so few rounds are needed
+    moves = [("cut", f"/{a}", f"/{b}") for a, b in pairs] + [("cut", f"/{i % 14}", f"/end{i % 5}") for i in range(140)]
+    moves += [("whole", "/a", "/b"), ("whole", "/b", "/c")]
+    df = spark.createDataFrame(moves, "app_id string, path_duration string, path string")
+    got = graph.page_rank_by_site(df, block_moves=35, tol=1e-6).toPandas()
+    edges = pd.DataFrame(moves, columns=["app_id", "src", "dst"]).groupby(["app_id", "src", "dst"]).size().reset_index(name="w")
+    for app, e in edges.groupby("app_id"):
+        mine, want = got[got.app_id == app].set_index("path")["rank"].to_dict(), _dense_pagerank(e)
+        assert set(mine) == set(want) and all(abs(mine[p] - want[p]) < 1e-4 for p in want)
 
 
 def test_page_rank_converges_on_slow_graphs(spark):
