@@ -10,14 +10,10 @@ log, or keyed tables that recognise replayed batches).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hitlens.functions.keys import join_on_keys
 from hitlens.functions.time import epoch_seconds, hour_start, utc_day
@@ -323,107 +319,45 @@ def read_gap_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- page report upsert
 
-PAGE_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("app_id", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("pageviews", T.LongType()),
-        T.StructField("unique_pageviews", T.LongType()),
-        T.StructField("bounces", T.LongType()),
-        T.StructField("entrances", T.LongType()),
-        T.StructField("exits", T.LongType()),
-        T.StructField("total_time_on_page", T.LongType()),
-    ]
-)
-
-SESSION_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("apps", T.ArrayType(T.StringType())),
-        T.StructField("paths", T.ArrayType(T.StringType())),
-        T.StructField("views", T.ArrayType(T.LongType())),
-        T.StructField("tmin", T.ArrayType(T.LongType())),
-        T.StructField("cmin", T.ArrayType(T.LongType())),
-        T.StructField("tmax", T.ArrayType(T.LongType())),
-        T.StructField("cmax", T.ArrayType(T.LongType())),
-    ]
-)
-
-_METRICS = ["pageviews", "unique_pageviews", "bounces", "entrances", "exits"]
-
-
-def _session_page_deltas():
-    """Per session: fold new hits into its per-page state and emit the change of its page contributions.
-
-    State per page of the session: views, first time and hits at it, last
-    time and hits at it. A session's contribution to a page follows from
-    that state alone, so old and new contributions can be differenced.
+_PAGE_COUNTS = ["pageviews", "unique_pageviews", "bounces", "entrances", "exits", "total_time_on_page"]
+_VIEW_KEYS = ["idvisit", "app_id", "path", "idtscr"]
+
+
+def _update_pages(hits: DataFrame, batch_id: int, target: str) -> None:
+    """Add to each page what the batch's hits change about the sessions they belong to.
+
+    The views of a changed session before the batch count with sign -1, those
+    after it with 1, so the sum over both is the change of a page's figures.
     """
+    spark, seen = hits.sparkSession, f"{target}/views"
+    fresh = hits.groupBy(*_VIEW_KEYS).agg(F.count(F.lit(1)).alias("views"))
+    views = fresh.withColumn("sign", F.lit(1))
+    if has_batches(spark, seen, batch_id):
+        earlier = join_on_keys(read_keyed(spark, seen, batch_id), hits.select("idvisit").distinct(), ["idvisit"], "left_semi")
+        views = views.unionByName(earlier.withColumn("sign", F.explode(F.array(F.lit(-1), F.lit(1)))))
+    visits = views.groupBy("sign", "idvisit").agg(
+        F.sum("views").alias("hits"), F.min("idtscr").alias("first"), F.max("idtscr").alias("last")
+    )
 
-    def contributions(pages: dict) -> dict:
-        if not pages:
-            return {}
-        n = sum(p[0] for p in pages.values())
-        smin = min(p[1] for p in pages.values())
-        smax = max(p[3] for p in pages.values())
-        return {
-            k: (v[0], 1, v[0] if n == 1 else 0, v[2] if v[1] == smin else 0, v[4] if v[3] == smax else 0)
-            for k, v in pages.items()
-        }
-
-    def fold(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pages: dict = {}
-        if state.exists:
-            apps, paths, views, tmin, cmin, tmax, cmax = state.get
-            for i in range(len(paths)):
-                pages[(apps[i], paths[i])] = [views[i], tmin[i], cmin[i], tmax[i], cmax[i]]
-        before = contributions(pages)
-        time: dict = {}
-        for pdf in batches:
-            for app, path, t, dur, prev in zip(
-                pdf["app_id"], pdf["path"], pdf["idtscr"], pdf["duration"], pdf["path_duration"]
-            ):
-                t = int(t)
-                p = pages.get((app, path))
-                if p is None:
-                    pages[(app, path)] = [1, t, 1, t, 1]
-                else:
-                    p[0] += 1
-                    if t < p[1]:
-                        p[1], p[2] = t, 1
-                    elif t == p[1]:
-                        p[2] += 1
-                    if t > p[3]:
-                        p[3], p[4] = t, 1
-                    elif t == p[3]:
-                        p[4] += 1
-                if dur is not None and not pd.isna(dur):
-                    k = (app, None if prev is None or (isinstance(prev, float) and pd.isna(prev)) else prev)
-                    time[k] = time.get(k, 0) + int(dur)
-        after = contributions(pages)
-        keys = list(pages)
-        state.update(
-            (
-                [k[0] for k in keys],
-                [k[1] for k in keys],
-                [int(pages[k][0]) for k in keys],
-                [int(pages[k][1]) for k in keys],
-                [int(pages[k][2]) for k in keys],
-                [int(pages[k][3]) for k in keys],
-                [int(pages[k][4]) for k in keys],
-            )
+    def counted(condition: str) -> F.Column:
+        return F.sum(F.when(F.expr(condition), F.col("views")).otherwise(0)) * F.col("sign")
+
+    pages = (
+        join_on_keys(views, visits, ["sign", "idvisit"])
+        .groupBy("sign", "idvisit", "app_id", "path")
+        .agg(
+            counted("true").alias("pageviews"),
+            F.first("sign").alias("unique_pageviews"),
+            counted("hits = 1").alias("bounces"),
+            counted("idtscr = first").alias("entrances"),
+            counted("idtscr = last").alias("exits"),
         )
-        rows = []
-        for k, new in after.items():
-            old = before.get(k, (0, 0, 0, 0, 0))
-            d = tuple(a - b for a, b in zip(new, old))
-            if any(d):
-                rows.append((k[0], k[1], *d, 0))
-        for k, secs in time.items():
-            rows.append((k[0], k[1], 0, 0, 0, 0, 0, secs))
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in PAGE_DELTA_SCHEMA.fields])
-
-    return fold
+        .drop("sign", "idvisit")
+    )
+    time = hits.select("app_id", F.col("path_duration").alias("path"), F.col("duration").alias("total_time_on_page"))
+    changes = pages.unionByName(time, allowMissingColumns=True).fillna(0, _PAGE_COUNTS)
+    add_to_keys(changes, batch_id, f"{target}/pages", ["app_id", "path"], _PAGE_COUNTS)
+    add_to_keys(fresh, batch_id, seen, _VIEW_KEYS, ["views"])
 
 
 def start_page_report_upsert(
@@ -431,33 +365,18 @@ def start_page_report_upsert(
 ) -> StreamingQuery:
     """Keep a per-page report keyed by (app_id, path) equal to page_overview of all hits so far.
 
-    Per-session state (one entry per page of the session: views and the
-    counts at its first and last time) lets each batch compute how a
-    session's contribution to its pages changed when new hits joined it;
-    only those deltas are added to the affected keys of the target.
-    Time on page is additive and flows straight through.
+    A hit that joins a known session can turn that session's earlier hits into
+    other than bounces, entrances or exits. So the views of all sessions are kept
+    beside the report, and each batch works out anew those of its own sessions.
     """
-    hits = _read(spark, source, STORED_HIT_SCHEMA, max_files).select(
-        "app_id", "path", "idvisit", "idtscr", "duration", "path_duration"
-    )
-    deltas = hits.groupBy("idvisit").applyInPandasWithState(
-        _session_page_deltas(),
-        PAGE_DELTA_SCHEMA,
-        SESSION_STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    measures = [*_METRICS, "total_time_on_page"]
+    hits = _read(spark, source, STORED_HIT_SCHEMA, max_files).select(*_VIEW_KEYS, "duration", "path_duration")
     return (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: add_to_keys(df, bid, target, ["app_id", "path"], measures))
+        hits.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: _update_pages(df, bid, target))
         .start()
     )
 
 
 def read_page_report(spark: SparkSession, target: str) -> DataFrame:
     """The upserted report: pages with at least one view."""
-    return read_keyed(spark, target).filter(F.col("pageviews") > 0).select(
-        "app_id", "path", *[F.col(c).cast("bigint") for c in [*_METRICS, "total_time_on_page"]]
-    )
+    return read_keyed(spark, f"{target}/pages").where("pageviews > 0").select("app_id", "path", *_PAGE_COUNTS)
