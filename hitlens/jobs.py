@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hitlens.operators import (
     apps,
     approx,
+    attribution,
     breakdowns,
     concurrency,
     funnel,
@@ -32,7 +33,7 @@ from hitlens.operators import (
     traffic,
     visitors,
 )
-from hitlens.plans import corrections, job, reports
+from hitlens.plans import cleaning, corrections, job, reports
 from hitlens.schema import REPORT_NAMES, STORED_HIT_SCHEMA, report_schema
 from hitlens.session import new_run_dir
 from hitlens.sources import hitlog, report_text
@@ -163,6 +164,10 @@ def site_directory_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.site_directory_overview(read_hits(spark, tables_dir), read_sites(spark, tables_dir))
 
 
+def weekly_site_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sites.weekly_site_digest(read_hits(spark, tables_dir), read_sites(spark, tables_dir))
+
+
 def unknown_site_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sites.unknown_site_hits(read_hits(spark, tables_dir), read_sites(spark, tables_dir))
 
@@ -194,6 +199,14 @@ def visitor_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.visitor_frequency(read_hits(spark, tables_dir))
 
 
+def weekly_visitor_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.weekly_visitor_lifecycle(read_hits(spark, tables_dir))
+
+
+def goal_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.goal_attribution(read_hits(spark, tables_dir), read_sites(spark, tables_dir))
+
+
 def visitor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.visitor_retention_cohorts(read_hits(spark, tables_dir))
 
@@ -354,6 +367,20 @@ def log_to_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.log_to_sessions(spark, read_log_lines(spark, tables_dir), new_run_dir(spark, "log_to_sessions"))
 
 
+def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All log lines stored, then the hits that looser rules find among the rejected ones."""
+    root = new_run_dir(spark, "recover_rejected_lines")
+    create_store(spark, root)
+    cleaning.store_log(read_log_lines(spark, tables_dir), root)
+    return cleaning.recover_rejected_lines(spark, root)
+
+
+def clean_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of registered sites without retries, each value spelled one way."""
+    out = f"{new_run_dir(spark, 'clean_hits')}/hits"
+    return cleaning.clean_hits(read_hits(spark, tables_dir), read_sites(spark, tables_dir), out)
+
+
 def daily_log_reports(spark: SparkSession, tables_dir: str, run_ts: str = RUN_TS) -> DataFrame:
     root = new_run_dir(spark, "daily_log_reports")
     return job.daily_log_reports(spark, read_log_lines(spark, tables_dir), run_ts, root)

@@ -115,6 +115,51 @@ def rolling_active_visitors(hits: DataFrame) -> DataFrame:
     return days.where(F.col("at") <= latest).select("app_id", day.alias("day"), *names)
 
 
+def weekly_visitor_lifecycle(hits: DataFrame) -> DataFrame:
+    """(app_id, week, visitors, new_, kept_, regained_ and lost_visitors): why a site's weekly audience changes.
+
+    Weeks are UTC, named by their Monday. Visitors of a week are new in their
+    first week, kept if they also came the week before, and regained otherwise;
+    lost are those of the week before who stayed away. A site has a row for each
+    week with visitors or losses, up to the latest week of all ``hits``.
+    """
+    weeks = hits.select("app_id", "id", F.to_date(week_monday("idtscr")).alias("week"))
+    visits = weeks.distinct()
+    by_time = Window.partitionBy("app_id", "id").orderBy("week")
+    before, after = F.lag("week").over(by_time), F.lead("week").over(by_time)
+    next_week = F.date_add("week", 7)
+    seen = visits.select(
+        "app_id",
+        "week",
+        F.when(before.isNull(), "new").when(F.date_add(before, 7) == F.col("week"), "kept").otherwise("regained").alias("state"),
+        F.coalesce(after != next_week, F.lit(True)).alias("leaves"),
+    )
+    latest = weeks.agg(F.max("week")).scalar()
+    lost = seen.where("leaves").select("app_id", next_week.alias("week"), F.lit("lost").alias("state")).where(F.col("week") <= latest)
+    return (
+        seen.drop("leaves")
+        .unionByName(lost)
+        .groupBy("app_id", F.col("week").cast("string").alias("week"))
+        .agg(
+            F.count_if(F.col("state") != "lost").alias("visitors"),
+            *(F.count_if(F.col("state") == name).alias(f"{name}_visitors") for name in ("new", "kept", "regained", "lost")),
+        )
+    )
+
+
+WEEKLY_VISITOR_LIFECYCLE_SQL = """
+with v as (select distinct app_id, id, date_trunc('week', make_timestamp(idtscr * 1000000))::date as week from hits),
+f as (select app_id, id, min(week) as first_week from v group by all),
+w as (select app_id, week from v union select app_id, week + 7 from v where week + 7 <= (select max(week) from v)),
+a as (select v.app_id, v.week, count(*) as visitors, count(*) filter (v.week = first_week) as new_visitors,
+    count(b.id) as kept_visitors from v join f on f.app_id = v.app_id and f.id = v.id
+  left join v b on b.app_id = v.app_id and b.id = v.id and b.week = v.week - 7 group by all)
+select w.app_id, w.week::varchar as week, coalesce(a.visitors, 0) as visitors, coalesce(a.new_visitors, 0) as new_visitors,
+  coalesce(a.kept_visitors, 0) as kept_visitors, coalesce(a.visitors - a.new_visitors - a.kept_visitors, 0) as regained_visitors,
+  coalesce(p.visitors, 0) - coalesce(a.kept_visitors, 0) as lost_visitors
+from w left join a on a.app_id = w.app_id and a.week = w.week left join a p on p.app_id = w.app_id and p.week = w.week - 7
+"""
+
 RETURNING_VISITORS_SQL = """
 select app_id, id from hits group by app_id, id having min(new_visitor) = 0
 """

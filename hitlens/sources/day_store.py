@@ -26,13 +26,18 @@ def create_store(spark: SparkSession, root: str) -> None:
     spark.createDataFrame([], LEDGER).write.parquet(f"{root.rstrip('/')}/ledger")
 
 
+def next_write(spark: SparkSession, root: str) -> int:
+    """The number that the next write to the store gets; numbers only grow."""
+    return _ledger(spark, root.rstrip("/")).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+
+
 def write_days(tables: dict[str, DataFrame], days: DataFrame, root: str) -> None:
     """Replace the given ``days`` (one column, day) in each of ``tables``, whose rows hold these days only.
 
     A day without rows becomes empty. Every table has a column ``day``.
     """
     root, version, entry = root.rstrip("/"), uuid.uuid4().hex, None
-    number = _ledger(days.sparkSession, root).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    number = next_write(days.sparkSession, root)
     for name, rows in tables.items():
         rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{root}/{name}/version={version}")
         part = days.select(F.lit(name).alias("name"), "day", F.lit(version).alias("version"), F.lit(number).alias("number"))

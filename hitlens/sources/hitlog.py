@@ -25,6 +25,8 @@ LINE_PATTERN = r"(\S++(?: \S++){22})"
 # 1-based positions of the number fields in a line.
 INT32_FIELDS = [5, 7, 13, 14, 15, 22]
 INT64_FIELDS = [8, 9, 10]
+REPORTED_INT32_FIELDS = [5, 15, 22]
+"""Referrer kind, visitor flag and duration: with the hit time, the numbers that reports need."""
 
 REJECT_SHAPE = "shape"
 REJECT_NUMBER = "number"
@@ -132,6 +134,27 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "value", "reason")
 
 
+def recovered_hits(rejected: DataFrame) -> DataFrame:
+    """Read rejected lines again by looser rules: add the 23 typed hit columns and ``usable``.
+
+    Any white space separates tokens. A line is usable if it has exactly 23 of
+    them and the numbers that reports count with are integers; the other
+    numbers become NULL where they are not.
+    """
+    text = F.regexp_replace(F.coalesce("value", F.lit("")), r"^[ \t\n\r\x0B\f]+|[ \t\n\r\x0B\f]+$", "")
+    tokens = rejected.withColumn("_tok", F.split(text, r"[ \t\n\r\x0B\f]+", -1))
+    usable = (F.size("_tok") == 23) & is_int64_text(F.get("_tok", F.lit(9)))
+    for i in REPORTED_INT32_FIELDS:
+        usable = usable & is_int32_text(F.get("_tok", F.lit(i - 1)))
+    typed = []
+    for i, (name, dtype) in enumerate(HIT_FIELDS):
+        token = F.get("_tok", F.lit(i))
+        if not isinstance(dtype, T.StringType):
+            token = F.when(is_int64_text(token), token.try_cast(dtype))
+        typed.append(token.alias(name))
+    return tokens.select(*rejected.columns, *typed, usable.alias("usable"))
+
+
 def write_parsed(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> None:
     """Parse once and write accepted hits and quarantined lines in the same job.
 
@@ -257,6 +280,17 @@ HIT_LOG_REJECTS_SQL = _DUCK_TOKENS + """
 select source_file, line_no, value, reason from c where reason is not null
 """
 
+RECOVER_REJECTED_LINES_SQL = _DUCK_TOKENS + r"""
+, r as (select source_file, line_no, regexp_extract_all(value, '[^ \t\n\r\x0B\f]+') as t from c where reason is not null),
+n as (select *, list_transform(t, lambda x: case when regexp_full_match(x, '[+-]?[0-9]+') then try_cast(x as bigint) end) as i from r where len(t) = 23)
+select t[1] as id, t[2] as app_id, t[3] as action_name, t[4] as path, try_cast(i[5] as integer) as ref_type, t[6] as url_ref,
+  try_cast(i[7] as integer) as idvc, i[8] as viewts, i[9] as idts, i[10] as idtscr, t[11] as idvisit, t[12] as res,
+  try_cast(i[13] as integer) as java, try_cast(i[14] as integer) as fla, try_cast(i[15] as integer) as new_visitor,
+  t[16] as ct_code, t[17] as location, t[18] as language, t[19] as browser_type, t[20] as os_type, t[21] as device_type,
+  try_cast(i[22] as integer) as duration, t[23] as path_duration, source_file, line_no
+from n where ref_type is not null and new_visitor is not null and duration is not null and idtscr is not null
+"""
+
 LOG_VALIDATION_SUMMARY_SQL = _DUCK_TOKENS + """
 select source_file, count(*) as lines,
   count(*) filter (where reason is null) as accepted,

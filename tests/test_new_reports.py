@@ -8,11 +8,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from hitlens.operators.attribution import goal_attribution
 from hitlens.operators.concurrency import peak_concurrent_sessions
 from hitlens.operators.funnel import section_funnel
 from hitlens.operators.quality import missing_log_hours, spelling_variants
 from hitlens.operators.related import related_pages
-from hitlens.operators.visitors import rolling_active_visitors
+from hitlens.operators.sites import weekly_site_digest
+from hitlens.operators.visitors import rolling_active_visitors, weekly_visitor_lifecycle
 from hitlens.plans.corrections import DAY_HITS_SCHEMA, FIGURES_SCHEMA, daily_figures, erase_visitors, publish_days, restate_days, store_hits
 from hitlens.sources.day_store import create_store, read_days, replaced_days
 from fixtures import GOLDEN, hits_df
@@ -123,3 +125,38 @@ def test_late_hits_restate_only_their_days(spark, scratch):
     assert rows(restate_days(hits, root)) == {("1970-01-01", "b", 1, 1, 1, 1, 1, 0), ("1970-01-01", "c", 0, 1, 0, 1, 0, 0)}
     assert [r.day for r in replaced_days(spark, root).collect()] == ["1970-01-01"]
     assert restate_days(hits, root).count() == 0
+
+
+def test_referrers_share_a_converted_visitor(spark):
+    shop, page = "https://www.a.example/shop/1", "https://www.a.example/"
+    views = [
+        ("a", "v", 1, page, "bing"), ("a", "v", 1, page, "ask"), ("a", "v", 5, page, "bing"), ("a", "v", 5, shop, "https://a.example/x"),
+        ("a", "v", 6, shop, "late"), ("a", "w", 3, shop, "null"), ("a", "x", 3, page, "bing"), ("b", "v", 9, shop, "https://a.example/x"),
+    ]
+    hits = spark.createDataFrame(views + views[:3], "app_id string, id string, idtscr long, path string, url_ref string")
+    got = goal_attribution(hits, spark.createDataFrame([("a", "a.example")], "app_id string, domain string"))
+    assert {(*r[:4], round(r[4], 9)) for r in got.collect()} == {
+        ("a", "ask", 1, 0, round(1 / 3, 9)), ("a", "bing", 0, 1, round(2 / 3, 9)), ("a", None, 1, 1, 1.0), ("b", "https://a.example/x", 1, 1, 1.0),
+    }
+
+
+def test_visitors_come_stay_and_leave_by_week(spark):
+    weeks = [("a", "v", 0), ("a", "v", 1), ("a", "v", 4), ("a", "w", 0), ("b", "x", 3)]
+    hits = spark.createDataFrame([(a, i, (4 + 7 * w) * DAY) for a, i, w in weeks * 2], "app_id string, id string, idtscr long")
+    assert rows(weekly_visitor_lifecycle(hits)) == {
+        ("a", "1970-01-05", 2, 2, 0, 0, 0), ("a", "1970-01-12", 1, 0, 1, 0, 1), ("a", "1970-01-19", 0, 0, 0, 0, 1),
+        ("a", "1970-02-02", 1, 0, 0, 1, 0), ("b", "1970-01-26", 1, 1, 0, 0, 0), ("b", "1970-02-02", 0, 0, 0, 0, 1),
+    }
+
+
+def test_digest_weeks_follow_the_zone_of_the_site(spark):
+    sunday_night = 11 * DAY - 1800
+    views = [("a", "s1", "v", sunday_night, "/b", "https://www.a.example/"), ("a", "s1", "v", sunday_night - 7 * DAY, "/a", "x"),
+             ("b", "s2", "w", sunday_night, "/z", "null"), ("b", "s2", "w", sunday_night, "/y", None), ("c", "s3", "w", 0, "/", "x")]
+    hits = spark.createDataFrame(views, "app_id string, idvisit string, id string, idtscr long, path string, url_ref string")
+    registered = [("a", "A", "a.example", "Europe/Rome", "active"), ("b", "B", "b.example", None, "active"), ("c", "C", "c.example", None, "paused")]
+    sites = spark.createDataFrame(registered, "app_id string, site_name string, domain string, time_zone string, status string")
+    assert rows(weekly_site_digest(hits, sites)) == {
+        ("a", "1970-01-12", "A", 1, 1, 1, 1, "/b", None), ("a", "1970-01-05", "A", 1, 1, 1, 0, "/a", "x"),
+        ("b", "1970-01-05", "B", 2, 1, 1, 0, "/y", None),
+    }

@@ -13,9 +13,9 @@ from table_helpers import assert_same_rows, data_root, duck
 
 from hitlens import jobs
 from hitlens.operators import (
-    apps, breakdowns, concurrency, funnel, gaps, pages, quality, referrers, related, sessions, sites, traffic, visitors,
+    apps, attribution, breakdowns, concurrency, funnel, gaps, pages, quality, referrers, related, sessions, sites, traffic, visitors,
 )
-from hitlens.plans import corrections
+from hitlens.plans import cleaning, corrections
 from hitlens.sources import hitlog
 
 R = jobs.RUN_TS
@@ -80,6 +80,11 @@ CASES = {
     "missing_log_hours": (jobs.missing_log_hours, quality.MISSING_LOG_HOURS_SQL),
     "log_to_sessions": (jobs.log_to_sessions, hitlog.LOG_TO_SESSIONS_SQL),
     "restate_daily_reports": (jobs.restate_daily_reports, corrections.RESTATE_DAILY_REPORTS_SQL),
+    "weekly_site_digest": (jobs.weekly_site_digest, sites.WEEKLY_SITE_DIGEST_SQL),
+    "weekly_visitor_lifecycle": (jobs.weekly_visitor_lifecycle, visitors.WEEKLY_VISITOR_LIFECYCLE_SQL),
+    "goal_attribution": (jobs.goal_attribution, attribution.GOAL_ATTRIBUTION_SQL),
+    "clean_hits": (jobs.clean_hits, cleaning.CLEAN_HITS_SQL),
+    "recover_rejected_lines": (jobs.recover_rejected_lines, hitlog.RECOVER_REJECTED_LINES_SQL),
     "export_hit_log": (jobs.export_hit_log, hitlog.EXPORT_HIT_LOG_SQL),
 }
 
