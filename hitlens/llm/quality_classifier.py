@@ -50,6 +50,11 @@ def ngram_buckets(text: str | None) -> np.ndarray:
     return np.concatenate((single, pairs))
 
 
+def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in a text, and how often each does. However long the text, there are ``BUCKETS`` at most."""
+    return np.unique(ngram_buckets(text), return_counts=True)
+
+
 def score_text(text: str | None, weights: np.ndarray, bias: float) -> float:
     """The probability of good quality, between 0 and 1."""
     at = ngram_buckets(text)
@@ -58,13 +63,12 @@ def score_text(text: str | None, weights: np.ndarray, bias: float) -> float:
 
 
 def train(
-    texts: list[str | None], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 0.1, l2: float = 0.1
+    counts: list[np.ndarray], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 0.1, l2: float = 0.1
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias after ``EPOCHS`` passes over the rows."""
+    """Weights and bias after ``EPOCHS`` passes over the n-gram counts of labelled texts."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     rows = []
-    for text in texts:
-        at, count = np.unique(ngram_buckets(text), return_counts=True)
+    for at, count in counts:
         # The last place is the bias; a document's other values have the length of its n-gram counts' root.
         rows.append((np.append(at, BUCKETS), np.append(count / np.sqrt(max(1, count.sum())), 1.0)))
 
@@ -102,9 +106,16 @@ def score_quality(
     sample = (
         usable.groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").toPandas()
-    rows = rows.assign(order=[zlib.crc32(str(i).encode()) for i in rows["doc_id"]]).sort_values(["order", "doc_id", "text"])
-    weights, bias = train(rows["text"].tolist(), rows["quality"].tolist())
+
+    @F.pandas_udf("binary")
+    def counted(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.array(ngram_counts(t), np.int32).tobytes() for t in texts], dtype=object)
+
+    order = [F.crc32(F.col("doc_id").cast("string")).alias("place"), "doc_id", F.xxhash64("text").alias("copy")]
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = labelled.select(*order, "quality", counted("text").alias("counts")).toPandas().sort_values(["place", "doc_id", "copy"])
+    counts = [np.frombuffer(c, np.int32).reshape(2, -1) for c in rows["counts"]]
+    weights, bias = train(counts, rows["quality"].tolist())
     at = np.flatnonzero(weights)
     model = docs.sparkSession.sparkContext.broadcast((at, weights[at], bias))
 
