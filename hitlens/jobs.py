@@ -203,6 +203,14 @@ def weekly_visitor_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.weekly_visitor_lifecycle(read_hits(spark, tables_dir))
 
 
+def first_touch_referrers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.first_touch_referrers(read_hits(spark, tables_dir))
+
+
+def campaign_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attribution.campaign_traffic(read_hits(spark, tables_dir))
+
+
 def goal_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attribution.goal_attribution(read_hits(spark, tables_dir), read_sites(spark, tables_dir))
 

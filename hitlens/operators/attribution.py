@@ -1,4 +1,4 @@
-"""Which referrers led visitors to a goal."""
+"""Which referrers and campaigns bring visitors, and which of them led to a goal."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hitlens.functions.keys import join_on_keys
 from hitlens.operators.funnel import section
+from hitlens.operators.sessions import bounce_sessions
 
 
 def goal_attribution(hits: DataFrame, sites: DataFrame, goal: str = "shop") -> DataFrame:
@@ -45,6 +46,53 @@ def goal_attribution(hits: DataFrame, sites: DataFrame, goal: str = "shop") -> D
     )
 
 
+def first_touch_referrers(hits: DataFrame) -> DataFrame:
+    """(app_id, source, visitors, returned, sessions): the referrers that first brought a site's visitors.
+
+    A visitor's source is the referrer of its first hit, the first one in code
+    point order if hits tie, and null if none of these has one; the text 'null'
+    is none. returned are the visitors with two sessions or more.
+    """
+    referrer = F.nullif("url_ref", F.lit("null"))
+    first = F.min(F.struct(F.col("idtscr"), referrer.isNull().alias("none"), referrer.alias("source")))
+    visitors = hits.groupBy("app_id", "id").agg(first["source"].alias("source"), F.count_distinct("idvisit").alias("visits"))
+    return visitors.groupBy("app_id", "source").agg(
+        F.count(F.lit(1)).alias("visitors"), F.count_if(F.col("visits") > 1).alias("returned"), F.sum("visits").alias("sessions")
+    )
+
+
+def campaign_traffic(hits: DataFrame) -> DataFrame:
+    """(app_id, source, pageviews, sessions, visitors, bounces): traffic by the utm_source tag of the URLs viewed.
+
+    Only the first tag of a URL counts, as it is written; hits with no tag or an
+    empty one are left out. Bounces are hits whose session has no other hit.
+    """
+    query = F.regexp_extract("path", r"^[^?]*\?([^#]*)", 1)
+    source = F.regexp_extract(query, "(?:^|&)utm_source=([^&]*)", 1)
+    tagged = hits.select("app_id", "idvisit", "id", source.alias("source")).where("source <> ''")
+    alone = bounce_sessions(hits).select("idvisit", F.lit(True).alias("alone"))
+    return join_on_keys(tagged, alone, ["idvisit"], "left").groupBy("app_id", "source").agg(
+        F.count(F.lit(1)).alias("pageviews"),
+        F.count_distinct("idvisit").alias("sessions"),
+        F.count_distinct("id").alias("visitors"),
+        F.count_if("alone").alias("bounces"),
+    )
+
+
+FIRST_TOUCH_REFERRERS_SQL = """
+with f as (select *, idtscr = min(idtscr) over (partition by app_id, id) as is_first from hits),
+v as (select app_id, id, min(url_ref) filter (is_first and url_ref <> 'null') as source, count(distinct idvisit) as n from f group by all)
+select app_id, source, count(*) as visitors, count(*) filter (n > 1) as returned, sum(n)::bigint as sessions from v group by all
+"""
+
+CAMPAIGN_TRAFFIC_SQL = """
+with q as (select *, count(*) over (partition by idvisit) as n,
+  string_split(string_split(substr(path, nullif(strpos(path, '?'), 0) + 1), '#')[1], '&') as parameters from hits),
+s as (select *, substr(list_filter(parameters, lambda p: starts_with(p, 'utm_source='))[1], 12) as source from q)
+select app_id, source, count(*) as pageviews, count(distinct idvisit) as sessions, count(distinct id) as visitors,
+  count(*) filter (n = 1) as bounces from s where source <> '' group by all
+"""
+
 GOAL_ATTRIBUTION_SQL = r"""
 with g as (select app_id, id, min(idtscr) as goal_at from hits
   where regexp_extract(path, '^[^:/?#]+://[^/?#]*/([^/?#]*)', 1) = 'shop' group by all),

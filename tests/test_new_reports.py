@@ -8,7 +8,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from hitlens.operators.attribution import goal_attribution
+from hitlens.operators.attribution import campaign_traffic, first_touch_referrers, goal_attribution
 from hitlens.operators.concurrency import peak_concurrent_sessions
 from hitlens.operators.funnel import section_funnel
 from hitlens.operators.quality import missing_log_hours, spelling_variants
@@ -160,3 +160,14 @@ def test_digest_weeks_follow_the_zone_of_the_site(spark):
         ("a", "1970-01-12", "A", 1, 1, 1, 1, "/b", None), ("a", "1970-01-05", "A", 1, 1, 1, 0, "/a", "x"),
         ("b", "1970-01-05", "B", 2, 1, 1, 0, "/y", None),
     }
+
+
+def test_first_referrer_and_campaign_of_a_visitor(spark):
+    views = [
+        ("a", "v", "s1", 1, "/?x=1&utm_source=news&utm_source=b", "null"), ("a", "v", "s1", 1, "/#?utm_source=n%20l?#utm_source=z", "b"),
+        ("a", "v", "s2", 1, "/?utm_source=&utm_source=c", "a"), ("a", "v", "s2", 2, "/?my_utm_source=c", "A"),
+        ("a", "w", "s3", 1, "/?utm_source=news", None), ("a", "w", "s4", 2, "/utm_source=x", "late"),
+    ]
+    hits = spark.createDataFrame(views, "app_id string, id string, idvisit string, idtscr long, path string, url_ref string")
+    assert rows(first_touch_referrers(hits.union(hits))) == {("a", "a", 1, 1, 2), ("a", None, 1, 1, 2)}
+    assert rows(campaign_traffic(hits)) == {("a", "news", 2, 2, 2, 1), ("a", "n%20l?", 1, 1, 1, 0)}

@@ -82,6 +82,8 @@ CASES = {
     "restate_daily_reports": (jobs.restate_daily_reports, corrections.RESTATE_DAILY_REPORTS_SQL),
     "weekly_site_digest": (jobs.weekly_site_digest, sites.WEEKLY_SITE_DIGEST_SQL),
     "weekly_visitor_lifecycle": (jobs.weekly_visitor_lifecycle, visitors.WEEKLY_VISITOR_LIFECYCLE_SQL),
+    "first_touch_referrers": (jobs.first_touch_referrers, attribution.FIRST_TOUCH_REFERRERS_SQL),
+    "campaign_traffic": (jobs.campaign_traffic, attribution.CAMPAIGN_TRAFFIC_SQL),
     "goal_attribution": (jobs.goal_attribution, attribution.GOAL_ATTRIBUTION_SQL),
     "clean_hits": (jobs.clean_hits, cleaning.CLEAN_HITS_SQL),
     "recover_rejected_lines": (jobs.recover_rejected_lines, hitlog.RECOVER_REJECTED_LINES_SQL),
