@@ -57,10 +57,12 @@ def sessions_by_dimensions(hits: DataFrame) -> DataFrame:
     One scan: hits are first cut to their distinct (site, session, values)
     combinations, which are few per session, then each combination is
     stacked into six (dimension, value) rows and sessions are counted once
-    per dimension value.
+    per dimension value. The combinations of a session are brought together
+    before they are stacked, so that the six times as many rows stay in place.
     """
     dims = ["os_type", "browser_type", "device_type", "location", "language"]
     combos = hits.select("app_id", "idvisit", *dims, "url_ref", "ref_type").distinct()
+    combos = combos.repartition("app_id", "idvisit")
     null_int = F.lit(None).cast("int")
     stacked = combos.select(
         "app_id",

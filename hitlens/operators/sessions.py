@@ -7,7 +7,7 @@ per-site session counts still count it once in each site.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,30 +35,26 @@ def bounce_sessions(hits: DataFrame) -> DataFrame:
     return session_stats(hits).filter(F.col("hits") == 1).select("idvisit")
 
 
+SPAN = 600
+"""Seconds of a session whose hits are compared with its first and last time in one place."""
+
+
+def _span(time: Column) -> Column:
+    return F.floor(time / SPAN)
+
+
 def _boundary_marks(hits: DataFrame, scope: list[str]) -> DataFrame:
-    """Per session, at most two (*scope, idvisit, t) rows marking its first and last hit time.
+    """Per session, the spans that hold its first and its last hit time: (*scope, idvisit, span, single, first, last).
 
-    Rows carry is_bounce / is_entrance / is_exit for hits at exactly that time.
+    Both are in one row when they fall in the same span. ``single`` says that the session has one hit.
     """
-    stats = session_stats(hits, scope)
-    # Both marks come from one aggregate (one scan, one shuffle): the first
-    # time always, the last time only when it differs from the first.
-    first = F.struct(
-        F.col("mintime").alias("t"),
-        (F.col("hits") == 1).cast("int").alias("is_bounce"),
-        F.lit(1).alias("is_entrance"),
-        (F.col("mintime") == F.col("maxtime")).cast("int").alias("is_exit"),
-    )
-    last = F.struct(
-        F.col("maxtime").alias("t"),
-        F.lit(0).alias("is_bounce"),
-        F.lit(0).alias("is_entrance"),
-        F.lit(1).alias("is_exit"),
-    )
-    marks = F.when(F.col("mintime") == F.col("maxtime"), F.array(first)).otherwise(F.array(first, last))
-    return stats.select(*scope, "idvisit", F.explode(marks).alias("m")).select(
-        *scope, "idvisit", "m.t", "m.is_bounce", "m.is_entrance", "m.is_exit"
-    )
+    low, high = F.col("mintime"), F.col("maxtime")
+    together = _span(low) == _span(high)
+    # Both marks come from one aggregate (one scan, one shuffle).
+    begin = F.struct(_span(low).alias("span"), (F.col("hits") == 1).alias("single"), low.alias("first"), F.when(together, high).alias("last"))
+    end = F.struct(_span(high).alias("span"), F.lit(False).alias("single"), F.lit(None).cast("long").alias("first"), high.alias("last"))
+    marks = F.when(together, F.array(begin)).otherwise(F.array(begin, end))
+    return session_stats(hits, scope).select(*scope, "idvisit", F.inline(marks))
 
 
 def flag_hits(hits: DataFrame, keep: list[str] | None = None, scope: list[str] | None = None) -> DataFrame:
@@ -66,23 +62,24 @@ def flag_hits(hits: DataFrame, keep: list[str] | None = None, scope: list[str] |
 
     A hit is an entrance (exit) when its idtscr equals the least (greatest)
     idtscr of its session; every tied hit counts. It is a bounce when its
-    session has one row. The marks are joined on (idvisit, idtscr), not on
-    idvisit alone: the hits of one giant session spread over as many join
-    keys as it has distinct hit times, so no single task receives it whole.
+    session has one row. The marks are joined on idvisit and a span of ten
+    minutes, not on idvisit alone: the hits of one giant session spread over
+    as many join keys as it has spans, so no single task receives it whole,
+    while those of an ordinary session stay together and take less to move.
     """
     scope = list(scope or [])
     keep = keep or ["app_id", "path", "idvisit", "idtscr"]
     cols = list(dict.fromkeys(scope + keep + ["idvisit", "idtscr"]))
     marks = _boundary_marks(hits, scope)
     h = hits.select(*cols)
-    cond = (h["idvisit"] == marks["idvisit"]) & (h["idtscr"] == marks["t"])
+    cond = (h["idvisit"] == marks["idvisit"]) & (_span(h["idtscr"]) == marks["span"])
     for c in scope:
         cond = cond & h[c].eqNullSafe(marks[c])
-    joined = h.join(marks, cond, "left").select(
-        *[h[c] for c in cols],
-        *[F.coalesce(marks[f], F.lit(0)).alias(f) for f in ("is_bounce", "is_entrance", "is_exit")],
+    enters, leaves = h["idtscr"] == marks["first"], h["idtscr"] == marks["last"]
+    flags = {"is_bounce": enters & marks["single"], "is_entrance": enters, "is_exit": leaves}
+    return h.join(marks, cond, "left").select(
+        *[h[c] for c in cols], *[F.coalesce(flag.cast("int"), F.lit(0)).alias(name) for name, flag in flags.items()]
     )
-    return joined
 
 
 def cross_site_sessions(hits: DataFrame) -> DataFrame:
