@@ -17,6 +17,9 @@ from hitlens.sources.day_store import read_days, write_days
 PUBLISH_AFTER = 3600
 """Seconds after the end of a day until its figures are published."""
 
+ID_SLOTS = 1 << 22
+"""Slots by which hits of visitors who are surely not listed are told apart."""
+
 FIGURES = ("pageviews", "sessions", "visitors", "bounces")
 FIGURES_SCHEMA = StructType().add("day", "string").add("app_id", "string")
 for _name in FIGURES:
@@ -84,6 +87,17 @@ def store_hits(hits: DataFrame, root: str) -> None:
     write_days({"hits": dated, "figures": daily_figures(dated)}, dated.select("day").distinct(), root)
 
 
+def maybe_listed(hits: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Hits whose id may be one of ``listed``, or with ``how`` "left_anti" those whose id surely isn't.
+
+    Ids are compared by a slot number of their hash. There are so few slots that
+    they fit in every task, however long the list is, so no hit is moved for this.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    slots = listed.select(slot.alias("slot")).distinct()
+    return hits.join(F.broadcast(slots), F.pmod(F.xxhash64(hits["id"]), F.lit(ID_SLOTS)) == slots["slot"], how)
+
+
 def erase_visitors(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """Remove all stored hits of the visitors in ``ids`` (one column, id) and correct the figures.
 
@@ -98,12 +112,17 @@ def erase_visitors(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     hits = read_days(spark, root, "hits", DAY_HITS_SCHEMA)
     listed = ids.select("id").distinct()
     erased = stored(
-        hits.join(listed, "id", "left_semi").groupBy("day", "app_id").agg(F.count(F.lit(1)).alias("erased_hits")), "erased_hits"
+        maybe_listed(hits, listed).join(listed, "id", "left_semi").groupBy("day", "app_id").agg(F.count(F.lit(1)).alias("erased_hits")),
+        "erased_hits",
     )
     days = erased.select("day").distinct()
-    kept = stored(join_on_keys(hits, days, ["day"], "left_semi").join(listed, "id", "left_anti"), "kept_hits")
-    figures = stored(daily_figures(kept), "kept_figures")
-    write_days({"hits": kept.select(*DAY_HITS_SCHEMA.fieldNames()), "figures": figures}, days, root)
+    affected = join_on_keys(hits, F.broadcast(days), ["day"], "left_semi").select(*DAY_HITS_SCHEMA.fieldNames())
+    checked = maybe_listed(affected, listed).join(listed, "id", "left_anti").select(*DAY_HITS_SCHEMA.fieldNames())
+    others = maybe_listed(affected, listed, "left_anti")
+    figures = stored(daily_figures(others.unionByName(checked)), "kept_figures")
+    # The other hits are read by day already, so only the checked ones have to be brought together by day.
+    kept = others.unionByName(checked.hint("rebalance", "day"))
+    write_days({"hits": kept, "figures": figures}, days, root, by_day=("hits",))
     remaining = figures.select("day", "app_id", "pageviews", "sessions", "visitors")
     audit = join_on_keys(erased, remaining, ["day", "app_id"], "left").fillna(0)
     path = f"{root.rstrip('/')}/erasures/{uuid.uuid4().hex}"

@@ -31,15 +31,17 @@ def next_write(spark: SparkSession, root: str) -> int:
     return _ledger(spark, root.rstrip("/")).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
 
 
-def write_days(tables: dict[str, DataFrame], days: DataFrame, root: str) -> None:
+def write_days(tables: dict[str, DataFrame], days: DataFrame, root: str, by_day: tuple[str, ...] = ()) -> None:
     """Replace the given ``days`` (one column, day) in each of ``tables``, whose rows hold these days only.
 
-    A day without rows becomes empty. Every table has a column ``day``.
+    A day without rows becomes empty. Every table has a column ``day``. Tables
+    in ``by_day`` hold the rows of a day in few partitions and are written as they are.
     """
     root, version, entry = root.rstrip("/"), uuid.uuid4().hex, None
     number = next_write(days.sparkSession, root)
     for name, rows in tables.items():
-        rows.hint("rebalance", "day").write.partitionBy("day").parquet(f"{root}/{name}/version={version}")
+        placed = rows if name in by_day else rows.hint("rebalance", "day")
+        placed.write.partitionBy("day").parquet(f"{root}/{name}/version={version}")
         part = days.select(F.lit(name).alias("name"), "day", F.lit(version).alias("version"), F.lit(number).alias("number"))
         entry = part if entry is None else entry.unionByName(part)
     entry.distinct().coalesce(1).write.mode("append").parquet(f"{root}/ledger")
